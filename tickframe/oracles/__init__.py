@@ -1,0 +1,15 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, used to test them.
+
+Each ``.sql`` file beside this module is named after the query it checks and reads the
+landed tables as views named after them.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+HERE = Path(__file__).parent
+
+
+def oracle_sql() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
