@@ -383,3 +383,40 @@ def policy_diagnostics_query(spark: SparkSession, root: str) -> DataFrame:
 def training_batch_prep_query(spark: SparkSession, root: str) -> DataFrame:
     out = sess.scratch_path(spark, "training_batch_prep")
     return training.training_batch_job(spark, _t(spark, root, "rollouts"), out, 64, seed=0)
+
+
+# Streams -------------------------------------------------------------------------------
+
+
+def stream_trade_bars_query(spark: SparkSession, root: str) -> DataFrame:
+    from tickframe.streaming import sources as stream_sources
+    from tickframe.streaming import trade_bars as stream_bars
+
+    out = sess.scratch_path(spark, "stream_trade_bars")
+    q = stream_bars.start_trade_bars(
+        stream_sources.read_stream(spark, root, "trade_prints"), out + "/bars", out + "/_checkpoint"
+    )
+    q.awaitTermination()
+    return stream_bars.read_bars(spark, out + "/bars")
+
+
+def stream_volatility_query(spark: SparkSession, root: str) -> DataFrame:
+    from tickframe.streaming import sources as stream_sources
+    from tickframe.streaming import volatility as stream_vol
+
+    out = sess.scratch_path(spark, "stream_volatility")
+    q = stream_vol.start_volatility(stream_sources.read_stream(spark, root, "quote_ticks"), out + "/ticks", out + "/_checkpoint")
+    q.awaitTermination()
+    return stream_vol.read_volatility(spark, out + "/ticks")
+
+
+def stream_risk_monitor_query(spark: SparkSession, root: str) -> DataFrame:
+    from tickframe.streaming import risk_monitor
+    from tickframe.streaming import sources as stream_sources
+
+    out = sess.scratch_path(spark, "stream_risk_monitor")
+    q = risk_monitor.start_risk_monitor(
+        stream_sources.read_stream(spark, root, "step_trace"), stream_sources.read_stream(spark, root, "fill_log"), out
+    )
+    q.awaitTermination()
+    return risk_monitor.read_episode_state(spark, out)
