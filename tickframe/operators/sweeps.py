@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CELL = ["sweep_id", "lambda", "H", "seed"]
@@ -14,6 +14,11 @@ SWEEP_HORIZONS = [25, 30, 40]
 SWEEP_SEEDS = [11, 23]
 
 
+def two_decimals(x: Column) -> Column:
+    """Text of ``x`` correctly rounded to 2 decimals (half-even on the exact binary value, no grouping)."""
+    return F.regexp_replace(F.format_number(x, 2), ",", "")
+
+
 def latest_cells(sweep_runs: DataFrame) -> DataFrame:
     """One row per sweep cell: the run that finished last (a re-run replaces the earlier result)."""
     payload = [c for c in sweep_runs.columns if c not in CELL]
@@ -31,10 +36,7 @@ def seed_summary(sweep_runs: DataFrame) -> DataFrame:
     agg = long.groupBy("sweep_id", "lambda", "H", "metric").agg(
         F.count(F.lit(1)).alias("seeds"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std")
     )
-    label = F.when(
-        F.col("std").isNotNull(),
-        F.format_string("%.2f ± %.2f", F.round("mean", 2), F.round("std", 2)),
-    )
+    label = F.when(F.col("std").isNotNull(), F.concat_ws(" ± ", two_decimals(F.col("mean")), two_decimals(F.col("std"))))
     return agg.withColumn("label", label)
 
 

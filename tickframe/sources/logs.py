@@ -38,8 +38,14 @@ def append_log(df: DataFrame, root: str, kind: str, batch_id: str, columns: list
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV log folder back with its declared schema (``run_id`` comes from the folder)."""
-    body = T.StructType([f for f in schema.fields if f.name != "run_id"])
+    """Read a CSV log folder back with its declared schema (``run_id`` comes from the folder).
+
+    CSV columns are matched by position, so the header (written in the caller's order or
+    sorted) is read first and the declared types are laid out in that order.
+    """
+    header = [c for c in spark.read.option("header", True).csv(path).columns if c not in ("run_id", "batch")]
+    types = {f.name: f for f in schema.fields}
+    body = T.StructType([types[c] for c in header])
     df = (
         spark.read.schema(body)
         .option("header", True)
