@@ -18,10 +18,14 @@ RUN, EP = "run_id", "episode"
 
 
 def usable_fills(fill_log: DataFrame) -> DataFrame:
-    """Executed orders with a price and a positive size; a repeated order id counts once."""
-    return fill_log.filter(
-        F.col("filled") & F.col("price").isNotNull() & (F.col("size") > 0)
-    ).dropDuplicates(["order_id"])
+    """Executed orders with a price and a positive size; a repeated order id counts once.
+
+    Rows sharing an order id are copies, so deduplicating on (run, step, order id) is the
+    same; that key lets the deduplication reuse the (run, step) shuffle of the join that
+    places each order in its episode.
+    """
+    kept = fill_log.filter(F.col("filled") & F.col("price").isNotNull() & (F.col("size") > 0))
+    return kept.repartition(RUN, "step").dropDuplicates([RUN, "step", "order_id"])
 
 
 def attach_fills(fill_log: DataFrame, steps: DataFrame) -> DataFrame:
@@ -88,9 +92,10 @@ def position_ledger(fills: DataFrame, fee_bps: float = 0.0) -> DataFrame:
 def mark_to_market(steps: DataFrame, fills: DataFrame, fee_bps: float = 0.0) -> DataFrame:
     """Inventory, cash, PnL and PnL change at every step; a fill is first marked on the next step.
 
-    Fills are pre-aggregated per fill step (a map-side combined shuffle), joined to the
-    step after it within the same episode, and summed over the episode in step order.
-    Adds ``q, cash, pnl, delta_pnl, trade_size, spread_captured, fill_count``.
+    Fills are pre-aggregated per fill step (map-side combined) into one flow row per
+    (run, episode, step after the fill), unioned with the steps and summed in one window
+    per episode: flows sort just before the step they are marked on, so no join is needed.
+    Adds ``q, cash, pnl, delta_pnl, trade_size, spread_captured, fills_marked``.
     """
     flows = fills.groupBy(RUN, EP, "fill_step").agg(
         F.sum(signed_size(F.col("side"), F.col("size"))).alias("__dq"),
@@ -99,20 +104,38 @@ def mark_to_market(steps: DataFrame, fills: DataFrame, fee_bps: float = 0.0) ->
         F.sum(F.col("size") * F.abs(F.col("price") - F.col("fill_mid"))).alias("__captured"),
         F.count(F.lit(1)).alias("__n"),
     )
-    flows = flows.withColumn("step", F.col("fill_step") + 1).drop("fill_step")
-    m = steps.join(flows, on=[RUN, EP, "step"], how="left")
-    cum = Window.partitionBy(RUN, EP).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    m = m.withColumns(
+    step_cols = steps.columns
+    flow_rows = flows.select(
+        *[
+            (F.col("fill_step") + 1).alias(c) if c == "step"
+            else F.col(c) if c in (RUN, EP)
+            else F.lit(None).cast(steps.schema[c].dataType).alias(c)
+            for c in step_cols
+        ],
+        F.lit(0).alias("__kind"), "__dq", "__dcash", "__size", "__captured", "__n",
+    )
+    step_rows = steps.select(
+        *step_cols, F.lit(1).alias("__kind"),
+        *[F.lit(None).cast(t).alias(c) for c, t in
+          [("__dq", "double"), ("__dcash", "double"), ("__size", "double"), ("__captured", "double"), ("__n", "bigint")]],
+    )
+    both = flow_rows.unionByName(step_rows)
+    order = Window.partitionBy(RUN, EP).orderBy("step", "__kind")
+    cum = order.rowsBetween(Window.unboundedPreceding, 0)
+    prev_flow = (F.lag("__kind").over(order) == 0) & (F.lag("step").over(order) == F.col("step"))
+    m = both.withColumns(
         {
             "q": F.coalesce(F.sum("__dq").over(cum), F.lit(0.0)),
             "cash": F.coalesce(F.sum("__dcash").over(cum), F.lit(0.0)),
-            "trade_size": F.coalesce("__size", F.lit(0.0)),
-            "spread_captured": F.coalesce("__captured", F.lit(0.0)),
-            "fills_marked": F.coalesce("__n", F.lit(0)),
+            "trade_size": F.when(prev_flow, F.lag("__size").over(order)).otherwise(F.lit(0.0)),
+            "spread_captured": F.when(prev_flow, F.lag("__captured").over(order)).otherwise(F.lit(0.0)),
+            "fills_marked": F.when(prev_flow, F.lag("__n").over(order)).otherwise(F.lit(0)),
         }
-    ).withColumn("pnl", F.col("cash") + F.col("q") * F.col("mid"))
+    )
+    # Flow rows past the episode's last step (a fill on the last step) simply drop out here.
+    m = m.filter(F.col("__kind") == 1).withColumn("pnl", F.col("cash") + F.col("q") * F.col("mid"))
     prev = F.lag("pnl", 1, 0.0).over(Window.partitionBy(RUN, EP).orderBy("step"))
-    return m.withColumn("delta_pnl", F.col("pnl") - prev).drop("__dq", "__dcash", "__size", "__captured", "__n")
+    return m.withColumn("delta_pnl", F.col("pnl") - prev).drop("__kind", "__dq", "__dcash", "__size", "__captured", "__n")
 
 
 @dataclass(frozen=True)
