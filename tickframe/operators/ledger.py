@@ -94,7 +94,8 @@ def mark_to_market(steps: DataFrame, fills: DataFrame, fee_bps: float = 0.0) ->
 
     Fills are pre-aggregated per fill step (map-side combined) into one flow row per
     (run, episode, step after the fill), unioned with the steps and summed in one window
-    per episode: flows sort just before the step they are marked on, so no join is needed.
+    per episode: flows sort just before the step they are marked on, so the steps are
+    shuffled once (for the window) instead of twice (for a join and then the window).
     Adds ``q, cash, pnl, delta_pnl, trade_size, spread_captured, fills_marked``.
     """
     flows = fills.groupBy(RUN, EP, "fill_step").agg(

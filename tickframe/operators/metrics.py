@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.joins import join_small
+from tickframe.session import checkpoint_root
 from tickframe.functions.windows import DEFAULT_CHUNK, chunked_running_max
 from tickframe.operators.ledger import pnl_drawdown
 
@@ -283,6 +284,10 @@ def value_histogram(values: DataFrame, group: str, bins: dict[str, int]) -> Data
     """
     nbins = F.element_at(F.create_map(*[x for k, b in bins.items() for x in (F.lit(k), F.lit(b))]), F.col("variable"))
     counts = values.groupBy(group, "variable", "value").agg(F.count(F.lit(1)).alias("__k"))
+    # The reduced counts feed both the ranges and the binning: store them once in the
+    # shared checkpoint folder instead of recomputing the upstream plan twice.
+    checkpoint_root(values.sparkSession)
+    counts = counts.checkpoint(eager=True)
     stats = counts.groupBy(group, "variable").agg(
         F.min("value").alias("__lo0"), F.max("value").alias("__hi0"), F.sum("__k").alias("__n")
     )

@@ -36,37 +36,41 @@ def episode_table(trace: DataFrame, fill_log: DataFrame, chunk: int = DEFAULT_CH
     return bt, metrics.episode_stats(rewarded, bt.fills, orders)
 
 
+STEP_TABLE_COLUMNS = [
+    "run_id", "step", "episode", "step_in_episode", "episode_steps", "complete", "strategy", "symbol", "ts", "mid",
+    "spread", "q", "cash", "pnl", "delta_pnl", "trade_size", "spread_captured", "reward", "reward_replay", "reward_capped",
+]
+
+
 def strategy_evaluation_job(
     trace: DataFrame, fill_log: DataFrame, out_root: str, control: str = "random", baseline: str = "fixed_spread"
 ) -> dict[str, str]:
     """Whole evaluation: ledgers, rewards, breaches, episode stats, strategy summaries and leaderboard.
 
-    Each table is written under ``out_root``; the step-level table is partitioned by
-    strategy so later reads can prune. Returns table name to path.
+    The rebuilt step table and the counted fills are written first and every later table
+    is computed from what was stored, so the ledger is built once and each stage starts
+    from a short lineage (a lost executor recomputes one stage, not the whole chain).
+    Returns table name to path.
     """
-    bt, episodes = episode_table(trace, fill_log)
+    spark = trace.sparkSession
+    paths = {name: os.path.join(out_root, name) for name in (
+        "steps", "fills", "risk_breaches", "episode_stats", "strategy_summary", "evaluation_report", "leaderboard",
+    )}
+    bt = rebuild(trace, fill_log, 0.0)
     rewarded = ledger.step_rewards(bt.marked)
-    breaches = ledger.risk_breaches(bt.marked)
-    summary = metrics.strategy_summary(episodes, bt.marked)
-    tables = {
-        "step_rewards": rewarded.select(
-            "run_id", "step", "episode", "strategy", "symbol", "mid", "q", "cash", "pnl", "delta_pnl", "reward",
-            "reward_replay", "reward_capped",
-        ),
-        "risk_breaches": breaches,
-        "episode_stats": episodes,
-        "strategy_summary": summary,
-        "evaluation_report": metrics.evaluation_report(episodes, baseline),
-        "leaderboard": metrics.strategy_leaderboard(summary, control),
-    }
-    paths = {}
-    for name, df in tables.items():
-        path = os.path.join(out_root, name)
-        writer = df.write.mode("overwrite")
-        if name == "step_rewards":
-            writer = writer.partitionBy("strategy")
-        writer.parquet(path)
-        paths[name] = path
+    rewarded.select(*STEP_TABLE_COLUMNS).write.mode("overwrite").partitionBy("strategy").parquet(paths["steps"])
+    bt.fills.write.mode("overwrite").parquet(paths["fills"])
+    steps = spark.read.parquet(paths["steps"])
+    fills = spark.read.parquet(paths["fills"])
+
+    ledger.risk_breaches(steps).write.mode("overwrite").parquet(paths["risk_breaches"])
+    orders = metrics.episode_orders(fill_log, steps)
+    metrics.episode_stats(steps, fills, orders).write.mode("overwrite").parquet(paths["episode_stats"])
+    episodes = spark.read.parquet(paths["episode_stats"])
+    metrics.strategy_summary(episodes, steps).write.mode("overwrite").parquet(paths["strategy_summary"])
+    metrics.evaluation_report(episodes, baseline).write.mode("overwrite").parquet(paths["evaluation_report"])
+    summary = spark.read.parquet(paths["strategy_summary"])
+    metrics.strategy_leaderboard(summary, control).write.mode("overwrite").parquet(paths["leaderboard"])
     return paths
 
 

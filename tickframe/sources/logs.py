@@ -101,6 +101,8 @@ def write_evaluation_documents(docs: DataFrame, root: str) -> tuple[str, str]:
     per_agent = os.path.join(root, "agents")
     docs.repartition("agent").write.mode("overwrite").partitionBy("agent").json(per_agent)
     comparison = os.path.join(root, "comparison")
+    # Built from the stored documents, so the report behind them is computed once.
+    docs = read_evaluation_documents(docs.sparkSession, per_agent)
     docs.agg(F.map_from_entries(F.collect_list(F.struct("agent", "metrics"))).alias("agents")).coalesce(1).write.mode(
         "overwrite"
     ).json(comparison)
