@@ -77,3 +77,19 @@ def test_stream_risk_monitor_equals_batch(spark, data_dir, scratch):
     alerts = risk_monitor.read_alerts(spark, f"{scratch}/monitor")
     assert alerts.count() == want.filter("breach_step IS NOT NULL").count()
     assert alerts.select("run_id", "episode").distinct().count() == alerts.count()
+
+
+def test_risk_monitor_restart_repeats_no_alerts(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    land = f"{scratch}/landing"
+    _land_files(read_table(spark, root, "step_trace"), land, "step_trace", 2, ["run_id", "step"])
+    _land_files(read_table(spark, root, "fill_log"), land, "fill_log", 1, ["order_id"])
+
+    def run():
+        steps = sources.read_stream(spark, land, "step_trace", 1)
+        fills = sources.read_stream(spark, land, "fill_log", 1)
+        risk_monitor.start_risk_monitor(steps, fills, f"{scratch}/monitor").awaitTermination()
+        return risk_monitor.read_alerts(spark, f"{scratch}/monitor").count()
+
+    first = run()
+    assert run() == first

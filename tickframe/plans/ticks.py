@@ -81,7 +81,7 @@ def build_tick_replay(raw_ticks: DataFrame, step_ms: int = 1000, tick_size: floa
 def write_tick_replay(steps: DataFrame, path: str) -> None:
     """Store step tables partitioned by symbol and date; a rerun replaces only its days."""
     (
-        steps.repartition("symbol", "date")
+        steps.hint("rebalance", "symbol", "date")
         .sortWithinPartitions("step")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -36,7 +36,7 @@ def training_batch_job(spark: SparkSession, rollouts: DataFrame, out_path: str,
     """Write the prepared rows partitioned by run, sorted by buffer, minibatch and position."""
     batches = training_batches(rollouts, minibatch_size, seed)
     (
-        batches.repartition("run_id", "update_id")
+        batches.hint("rebalance", "run_id", "update_id")
         .sortWithinPartitions("update_id", "minibatch", "position")
         .write.mode("overwrite")
         .partitionBy("run_id")

@@ -105,7 +105,7 @@ def kline_upsert_job(spark: SparkSession, batches: list[DataFrame], store_root:
         merged = merge_candles(stored, batch)
         version += 1
         target = os.path.join(store_root, f"v{version}")
-        merged.repartition("exchange", "symbol").write.mode("overwrite").parquet(target)
+        merged.hint("rebalance", "exchange", "symbol").write.mode("overwrite").parquet(target)
         rejected_pages(batch).write.mode("append").parquet(os.path.join(store_root, "rejected"))
         spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("overwrite").json(
             os.path.join(store_root, "_committed")

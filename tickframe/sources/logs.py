@@ -26,7 +26,7 @@ def append_log(df: DataFrame, root: str, kind: str, batch_id: str, columns: list
     body = [c for c in (columns or sorted(df.columns)) if c != "run_id"]
     out = df.select(*body, "run_id").withColumn("batch", F.lit(batch_id))
     (
-        out.repartition("run_id")
+        out.hint("rebalance", "run_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
@@ -99,7 +99,7 @@ def evaluation_documents(report: DataFrame, agent_col: str, config: dict[str, st
 def write_evaluation_documents(docs: DataFrame, root: str) -> tuple[str, str]:
     """Write one JSON document per agent and a comparison document mapping agent to metrics."""
     per_agent = os.path.join(root, "agents")
-    docs.repartition("agent").write.mode("overwrite").partitionBy("agent").json(per_agent)
+    docs.hint("rebalance", "agent").write.mode("overwrite").partitionBy("agent").json(per_agent)
     comparison = os.path.join(root, "comparison")
     # Built from the stored documents, so the report behind them is computed once.
     docs = read_evaluation_documents(docs.sparkSession, per_agent)
