@@ -13,7 +13,7 @@ from tickframe.streaming import risk_monitor, sources, trade_bars, volatility
 
 def _land_files(df, folder, name, parts, order):
     """Land a table in ``folder`` as ``parts`` Parquet files in arrival order (one per micro-batch)."""
-    staging = f"{folder}/_staging"
+    staging = f"{folder}/_staging_{name}"
     tagged = df.withColumn("__part", F.ntile(parts).over(Window.orderBy(*order)))
     for p in range(1, parts + 1):
         tagged.filter(F.col("__part") == p).drop("__part").coalesce(1).write.parquet(f"{staging}/{p:03d}")
