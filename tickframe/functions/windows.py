@@ -90,3 +90,30 @@ def chunked_running_max(
     carries = tops.select(*keys, "__chunk", F.max("__top").over(carry_w).alias("__carry"))
     joined = in_chunk.join(carries, on=[*keys, "__chunk"], how="left")
     return joined.withColumn(out, F.greatest(F.col(out), F.col("__carry"))).drop("__chunk", "__val", "__carry")
+
+
+def with_halo(df: DataFrame, keys: Sequence[str], order: str, chunk: Column, halo: int) -> DataFrame:
+    """Cut each ordered series into chunks and prepend to every chunk a copy of the ``halo`` rows before it.
+
+    Trailing windows of up to ``halo`` rows (and ``lag``) can then run per (keys, chunk)
+    instead of per series: rows gain ``__chunk`` and ``__halo`` (true on the copies, which the
+    caller drops after its windows). Only each chunk's last ``halo`` rows can be copied, so
+    the copies are found on that reduced table: each such row is numbered within its series
+    and sent to the chunks whose first reduced row lies within ``halo`` rows after it (an
+    equi-join on the row number), which also reaches past chunks shorter than ``halo``.
+    """
+    keys = list(keys)
+    staged = df.withColumn("__chunk", chunk)
+    from_end = Window.partitionBy(*keys, "__chunk").orderBy(F.col(order).desc())
+    tails = staged.withColumn("__r_end", F.row_number().over(from_end)).filter(F.col("__r_end") <= halo).drop("__r_end")
+    in_series = Window.partitionBy(*keys).orderBy(order)
+    in_chunk = Window.partitionBy(*keys, "__chunk").orderBy(order)
+    tails = tails.withColumns({"__j": F.row_number().over(in_series), "__first": F.row_number().over(in_chunk) == 1})
+    firsts = tails.filter("__first").select(*keys, F.col("__j").alias("__target_j"), F.col("__chunk").alias("__target"))
+    candidates = tails.select("*", F.explode(F.sequence(F.lit(1), F.lit(halo))).alias("__k")).withColumn(
+        "__target_j", F.col("__j") + F.col("__k")
+    )
+    copies = candidates.join(firsts, on=[*keys, "__target_j"], how="inner")
+    copies = copies.withColumn("__chunk", F.col("__target")).withColumn("__halo", F.lit(True))
+    cols = [*staged.columns, "__halo"]
+    return staged.withColumn("__halo", F.lit(False)).select(*cols).unionByName(copies.select(*cols))

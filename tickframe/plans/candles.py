@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.functions.windows import with_halo
+
 SERIES = ["exchange", "symbol", "bar_interval"]
 FEATURE_COLUMNS = [
     "exchange", "symbol", "bar_interval", "open_time", "open", "high", "low", "close", "volume", "mid", "spread",
@@ -20,15 +22,20 @@ def candle_features(candles: DataFrame, window: int = 20) -> DataFrame:
 
 
 def candle_feature_rows(candles: DataFrame, window: int = 20) -> DataFrame:
-    """All candle columns plus range, returns and rolling log-return volatility per candle series; warm-up rows dropped.
+    """All candle columns plus range, returns and rolling log-return volatility per candle series.
 
     Consecutive candles are used regardless of time gaps. Volatility is the sample
-    deviation of the last ``window`` log returns × sqrt(1440), NULL until ``window`` exist.
+    deviation of the last ``window`` log returns × sqrt(1440), NULL until ``window`` exist;
+    rows with any NULL feature (each series' first ``window`` candles) are dropped. Series
+    are cut into UTC days, each day carrying a copy of the ``window`` candles before it, so
+    the windows run per series-day rather than over a series' whole history in one task.
     """
-    w = Window.partitionBy(*SERIES).orderBy("open_time")
+    day = F.floor(F.unix_micros("open_time") / F.lit(86_400_000_000)).cast("bigint")
+    rows = with_halo(candles, SERIES, "open_time", day, window)
+    w = Window.partitionBy(*SERIES, "__chunk").orderBy("open_time")
     frame = w.rowsBetween(1 - window, 0)
     prev = F.lag("close").over(w)
-    feats = candles.withColumns(
+    feats = rows.withColumns(
         {
             "mid": (F.col("high") + F.col("low")) / 2,
             "spread": F.col("high") - F.col("low"),
@@ -40,7 +47,7 @@ def candle_feature_rows(candles: DataFrame, window: int = 20) -> DataFrame:
         F.count("log_ret").over(frame) >= F.lit(window),
         F.stddev_samp("log_ret").over(frame) * F.lit(math.sqrt(1440)),
     )
-    feats = feats.withColumn("volatility", vol)
+    feats = feats.withColumn("volatility", vol).filter(~F.col("__halo")).drop("__chunk", "__halo")
     return feats.dropna(subset=["mid", "spread", "spread_pct", "ret", "log_ret", "volatility"])
 
 

@@ -105,7 +105,9 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         {"kind": ["dropped"], "symbol": [symbol], "ts": [pd.NaT], "midprice": [np.nan], "ret": [np.nan],
          "vol": [np.nan], "dropped": [dropped]}
     )
-    yield pd.concat([ticks, summary], ignore_index=True)
+    if len(ticks):
+        yield ticks
+    yield summary
 
 
 def volatility_stream(ticks: DataFrame) -> DataFrame:
