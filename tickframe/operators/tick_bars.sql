@@ -10,8 +10,8 @@ WITH ticks AS (
            CASE WHEN isnan(volatility) THEN NULL ELSE volatility END AS volatility
     FROM quote_ticks
 ), ordered AS (
-    SELECT *, CAST(ts AS DATE) AS date,
-           row_number() OVER (PARTITION BY symbol, CAST(ts AS DATE)
+    SELECT *, CAST(make_timestamp(epoch_us(ts)) AS DATE) AS date,
+           row_number() OVER (PARTITION BY symbol, CAST(make_timestamp(epoch_us(ts)) AS DATE)
                ORDER BY ts, midprice NULLS FIRST, spread NULLS FIRST, bid_size NULLS FIRST,
                         ask_size NULLS FIRST, volume NULLS FIRST) AS rn
     FROM ticks
