@@ -133,7 +133,7 @@ def test_kline_merge_is_idempotent_and_split_independent(spark, data_dir, scratc
     ids = sorted(r.page_id for r in pages.select("page_id").collect())
     mid = ids[len(ids) // 2]
     b1, b2 = pages.filter(F.col("page_id") < mid), pages.filter(F.col("page_id") >= mid)
-    merged = klines.kline_upsert_job(spark, [b2, b1, b1], f"{scratch}/candles")
+    merged = klines.kline_upsert_job(spark, [("2", b2), ("1", b1), ("1-again", b1)], f"{scratch}/candles")
     assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
     assert klines.rejected_pages(pages).count() >= 0
 

@@ -49,7 +49,7 @@ def kline_upsert_query(spark: SparkSession, root: str) -> DataFrame:
     """Apply landed pages day by day (UTC date of fetch) to a stored candle table."""
     pages = _t(spark, root, "kline_pages").withColumn("__day", micros_date(F.unix_micros("fetched_at")))
     days = sorted(r["__day"] for r in pages.select("__day").distinct().collect())
-    batches = [pages.filter(F.col("__day") == F.lit(d)).drop("__day") for d in days]
+    batches = [(d.isoformat(), pages.filter(F.col("__day") == F.lit(d)).drop("__day")) for d in days]
     return klines.kline_upsert_job(spark, batches, sess.scratch_path(spark, "kline_upsert"))
 
 

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.functions.time import micros_date
+
 KEY = ["exchange", "symbol", "bar_interval", "open_time"]
 CANDLE_COLUMNS = [
     "exchange", "symbol", "bar_interval", "open_time", "open", "high", "low", "close", "volume",
@@ -91,35 +93,54 @@ def merge_candles(stored: DataFrame | None, incoming_pages: DataFrame) -> DataFr
     return latest_version(stored.select(*CANDLE_COLUMNS).unionByName(incoming))
 
 
-def kline_upsert_job(spark: SparkSession, batches: list[DataFrame], store_root: str) -> DataFrame:
-    """Merge page batches one after another into a versioned candle store.
+STORE_PARTITIONS = ["exchange", "symbol", "open_date"]
+
+
+def _with_open_date(candles: DataFrame) -> DataFrame:
+    return candles.withColumn("open_date", micros_date(F.unix_micros("open_time")))
 
-    Each merge writes a new version folder and then a marker naming it; a restarted run
-    reads the last committed version, so a half-written version is never read and
-    re-applying a batch is harmless. Rejected pages are appended to ``rejected/``.
+
+def merge_batch_into_store(spark: SparkSession, batch: DataFrame, store_root: str, batch_id: str) -> None:
+    """Merge one batch of pages into a candle store partitioned by exchange, symbol and open date.
+
+    Only the partitions the batch touches are read (the semi-join on partition columns
+    prunes the rest), merged, staged under ``_staging/<batch_id>`` and then swapped in with
+    dynamic partition overwrite. A batch re-applied after a stop finds either the old or
+    the already merged partitions and produces the same rows, so it changes nothing.
     """
-    current = _committed_version(spark, store_root)
-    stored = spark.read.parquet(os.path.join(store_root, f"v{current}")) if current is not None else None
-    version = -1 if current is None else current
-    for batch in batches:
-        merged = merge_candles(stored, batch)
-        version += 1
-        target = os.path.join(store_root, f"v{version}")
-        merged.hint("rebalance", "exchange", "symbol").write.mode("overwrite").parquet(target)
-        rejected_pages(batch).write.mode("append").parquet(os.path.join(store_root, "rejected"))
-        spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("overwrite").json(
-            os.path.join(store_root, "_committed")
-        )
-        stored = spark.read.parquet(target)
-    if stored is None:
-        raise ValueError("no batches to merge and no stored table")
-    return stored.select(*CANDLE_COLUMNS)
+    table = os.path.join(store_root, "candles")
+    incoming = _with_open_date(page_candles(batch))
+    touched = incoming.select(*STORE_PARTITIONS).distinct()
+    rows = incoming
+    if _exists(spark, table):
+        stored = spark.read.parquet(table).join(touched, on=STORE_PARTITIONS, how="left_semi")
+        rows = stored.select(*CANDLE_COLUMNS, "open_date").unionByName(incoming)
+    merged = latest_version(rows.drop("open_date"))
+    staging = os.path.join(store_root, "_staging", batch_id)
+    _with_open_date(merged).write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+    (
+        staged.hint("rebalance", *STORE_PARTITIONS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*STORE_PARTITIONS)
+        .parquet(table)
+    )
+    rejected_pages(batch).write.mode("overwrite").parquet(os.path.join(store_root, "rejected", f"batch={batch_id}"))
+
+
+def read_candle_store(spark: SparkSession, store_root: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(store_root, "candles")).select(*CANDLE_COLUMNS)
+
+
+def kline_upsert_job(spark: SparkSession, batches: list[tuple[str, DataFrame]], store_root: str) -> DataFrame:
+    """Merge ``(batch_id, pages)`` batches in order into the candle store; return the stored table."""
+    for batch_id, pages in batches:
+        merge_batch_into_store(spark, pages, store_root, batch_id)
+    return read_candle_store(spark, store_root)
 
 
-def _committed_version(spark: SparkSession, store_root: str) -> int | None:
-    marker = os.path.join(store_root, "_committed")
-    try:
-        rows = spark.read.json(marker).collect()
-    except Exception:
-        return None
-    return int(rows[0]["version"]) if rows else None
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

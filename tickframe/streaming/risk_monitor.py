@@ -63,6 +63,15 @@ class RiskMonitor:
         self.states = os.path.join(root, "episode_state")
         self.alerts = os.path.join(root, "alerts")
 
+    @staticmethod
+    def _read_runs(spark: SparkSession, path: str, schema, runs: list[str]) -> DataFrame:
+        try:
+            df = spark.read.option("basePath", path).parquet(path)
+        except Exception:
+            return spark.createDataFrame([], schema)
+        df = df.filter(F.col("run_id").isin(runs))
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         steps = batch.filter(F.col("kind") == "step").select(*STEP_TRACE.fieldNames())
@@ -72,10 +81,14 @@ class RiskMonitor:
         for df, path in ((steps, self.raw_steps), (fills, self.raw_fills)):
             df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
-            ).partitionBy("batch").parquet(path)
-        touched = batch.select("run_id").distinct()
-        all_steps = spark.read.schema(STEP_TRACE).parquet(self.raw_steps).join(touched, "run_id", "left_semi")
-        all_fills = spark.read.schema(FILL_LOG).parquet(self.raw_fills).join(touched, "run_id", "left_semi")
+            ).partitionBy("run_id", "batch").parquet(path)
+        # The runs of one micro-batch are few; filtering the run partitions by them prunes
+        # the raw store to the touched runs instead of scanning all history.
+        touched = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
+        if not touched:
+            return
+        all_steps = self._read_runs(spark, self.raw_steps, STEP_TRACE, touched)
+        all_fills = self._read_runs(spark, self.raw_fills, FILL_LOG, touched)
         state = episode_state(all_steps, all_fills, self.max_inventory).withColumn("batch", F.lit(batch_id))
         state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.states)
         fresh = spark.read.parquet(self.states).filter(F.col("batch") == batch_id).filter(F.col("breach_step").isNotNull())
