@@ -114,3 +114,11 @@ def test_drawdown_example(spark):
     d = ledger.pnl_drawdown(m).orderBy("step").collect()
     assert [r.drawdown for r in d] == [0, 0, 3, 0, 6]
     assert d[-1].max_drawdown == 6
+
+
+def test_truncation_keeps_steps_up_to_the_breach(spark):
+    m = _marked(spark, [(0, 0, 0, 0, 0, 1), (1, 120, 0, 0, 0, 1), (2, 0, 0, 0, 0, 1), (3, 0, 0, 0, 0, 1)])
+    m = m.withColumns({"step_in_episode": F.col("step"), "episode_steps": F.lit(4)})
+    b = ledger.risk_breaches(m, "standard")
+    kept = ledger.truncate_after_breach(m, b).orderBy("step").collect()
+    assert [r.step for r in kept] == [0, 1] and b.first().steps_after == 2

@@ -15,9 +15,6 @@ def nan_to_null(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
-def safe_div(num: Column, den: Column) -> Column:
-    """num/den, NULL when den is 0 or NULL."""
-    return F.try_divide(num, den)
 
 
 def flag(cond: Column) -> Column:

@@ -46,9 +46,6 @@ def interval_micros(every: int | str) -> int:
     return int(m.group(1)) * _UNITS[m.group(2).lower()]
 
 
-def to_micros(ts: Column | str) -> Column:
-    """Timestamp column as epoch microseconds."""
-    return F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
 
 
 def bucket_start(us: Column, width_us: int) -> Column:

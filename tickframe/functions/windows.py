@@ -31,11 +31,13 @@ def chunked_prefix_sum(
     *,
     inclusive: bool = True,
     chunk: int = DEFAULT_CHUNK,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Add ``out`` = running sum of ``value`` per ``keys`` in ``order`` (integer) order.
 
-    ``inclusive`` chooses whether the current row is part of its own sum. The
-    ordering value must be unique per key.
+    ``inclusive`` chooses whether the current row is part of its own sum. The ordering
+    value must be unique per key, or ``dedupe`` keeps one row per (keys, order), for input
+    whose repeated rows are copies; the deduplication reuses the chunk shuffle.
     """
     keys = list(keys)
     tmp_chunk, tmp_val, tmp_total, tmp_carry = "__chunk", "__val", "__chunk_total", "__carry"
@@ -43,6 +45,10 @@ def chunked_prefix_sum(
     # Rows of one (key, chunk) share a partition; both the in-chunk window and the join
     # below reuse this one shuffle.
     staged = staged.repartition(*[F.col(k) for k in keys], F.col(tmp_chunk))
+    if dedupe:
+        # The chunk is a function of the ordering value, so (keys, chunk, order) is the same
+        # key as (keys, order) and the aggregate keeps the (keys, chunk) partitioning.
+        staged = staged.dropDuplicates([*keys, tmp_chunk, order])
     frame = Window.partitionBy(*keys, tmp_chunk).orderBy(order)
     frame = frame.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     in_chunk = staged.withColumn(out, F.coalesce(F.sum(tmp_val).over(frame), F.lit(0)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.windows import DEFAULT_CHUNK, chunk_of
+from tickframe.functions.windows import DEFAULT_CHUNK, chunked_prefix_sum
 
 RUN = "run_id"
 
@@ -22,20 +22,9 @@ def episode_split(trace: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
 
     All trace columns are kept. Rows repeated by re-logging (same run and step) appear once.
     """
-    staged = trace.withColumn("__chunk", chunk_of(F.col("step"), chunk)).repartition(RUN, "__chunk")
-    # Deduplicate on (run, chunk, step): the chunk is a function of the step, and this key
-    # lets the aggregate reuse the (run, chunk) partitioning instead of shuffling again.
-    steps = staged.dropDuplicates([RUN, "__chunk", "step"])
-    done = F.col("done").cast("int")
-    before = Window.partitionBy(RUN, "__chunk").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    steps = steps.withColumn("__in_chunk", F.coalesce(F.sum(done).over(before), F.lit(0)))
-    totals = steps.groupBy(RUN, "__chunk").agg(F.sum(done).alias("__total"))
-    carry_w = Window.partitionBy(RUN).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carries = totals.select(RUN, "__chunk", F.coalesce(F.sum("__total").over(carry_w), F.lit(0)).alias("__carry"))
-    steps = steps.join(carries, on=[RUN, "__chunk"], how="left")
-    steps = steps.withColumn("episode", (F.col("__in_chunk") + F.col("__carry")).cast("bigint")).drop(
-        "__chunk", "__in_chunk", "__carry"
-    )
+    steps = chunked_prefix_sum(
+        trace, [RUN], "step", F.col("done").cast("int"), "episode", inclusive=False, chunk=chunk, dedupe=True
+    ).withColumn("episode", F.col("episode").cast("bigint"))
     ep = Window.partitionBy(RUN, "episode")
     return steps.withColumns(
         {

@@ -81,16 +81,6 @@ def kline_ingest(pages: DataFrame) -> DataFrame:
     return latest_version(page_candles(pages))
 
 
-def merge_candles(stored: DataFrame | None, incoming_pages: DataFrame) -> DataFrame:
-    """The stored candle table after merging one batch of pages.
-
-    A key is replaced only by a version with a later ``fetched_at`` (or an equal one and a
-    larger ``page_id``), so merging the same batch twice changes nothing.
-    """
-    incoming = page_candles(incoming_pages)
-    if stored is None:
-        return latest_version(incoming)
-    return latest_version(stored.select(*CANDLE_COLUMNS).unionByName(incoming))
 
 
 STORE_PARTITIONS = ["exchange", "symbol", "open_date"]
