@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference result, ignoring row order."""
+"""Compare a Spark result with a DuckDB result, ignoring row order."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Small frames with the landed tables' schemas, for hand-computed cases."""
+"""Small made-up frames with the landed tables' schemas, for hand-computed test cases."""
 
 from __future__ import annotations
 
