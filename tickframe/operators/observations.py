@@ -16,7 +16,7 @@ def state_features(marked: DataFrame, max_inventory: float = 100.0) -> DataFrame
     prev = F.lag("mid").over(w)
     staged = marked.withColumns(
         {
-            "__ret": F.col("mid") / prev - 1,
+            "__ret": F.try_divide(F.col("mid"), prev) - 1,
             "__diff": F.col("mid") - prev,
         }
     )
@@ -31,7 +31,7 @@ def state_features(marked: DataFrame, max_inventory: float = 100.0) -> DataFrame
         (k / n).alias("f_time"),
         F.coalesce(F.col("__ret"), F.lit(0.0)).alias("b_ret"),
         F.when(k < 1, F.lit(0.0)).otherwise(F.coalesce(vol, F.lit(0.0))).alias("b_vol"),
-        (F.col("spread") / F.col("mid")).alias("b_spread"),
+        F.try_divide(F.col("spread"), F.col("mid")).alias("b_spread"),
         (F.col("q") / F.lit(max_inventory)).alias("b_inv"),
         ((n - k) / n).alias("b_time_left"),
     )

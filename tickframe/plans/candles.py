@@ -39,8 +39,8 @@ def candle_feature_rows(candles: DataFrame, window: int = 20) -> DataFrame:
         {
             "mid": (F.col("high") + F.col("low")) / 2,
             "spread": F.col("high") - F.col("low"),
-            "ret": F.col("close") / prev - 1,
-            "log_ret": F.log(F.col("close") / prev),
+            "ret": F.try_divide(F.col("close"), prev) - 1,
+            "log_ret": F.log(F.try_divide(F.col("close"), prev)),
         }
     ).withColumn("spread_pct", F.try_divide(F.col("spread"), F.col("mid")))
     vol = F.when(

@@ -37,7 +37,7 @@ def tick_features(ticks: DataFrame) -> DataFrame:
         {
             "best_bid": F.col("midprice") - half,
             "best_ask": F.col("midprice") + half,
-            "ret": F.col("midprice") / F.lag("midprice").over(w) - 1,
+            "ret": F.try_divide(F.col("midprice"), F.lag("midprice").over(w)) - 1,
             "imbalance": (F.col("bid_size") - F.col("ask_size")) / (F.col("bid_size") + F.col("ask_size") + F.lit(1e-6)),
             "__n": n,
             "traded_vol": n * F.col("volume") / (n + F.lit(1e-6)),
