@@ -33,8 +33,9 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def _num(arr: F.Column, i: int, kind: str = "double") -> F.Column:
-    return F.get(arr, i).try_cast("double").cast(kind) if kind != "double" else F.get(arr, i).try_cast("double")
+def _num(arr: F.Column, i: int) -> F.Column:
+    """Element ``i`` of a candle array as a double (quoted or bare number), NULL when absent or not numeric."""
+    return F.get(arr, i).try_cast("double")
 
 
 def page_candles(pages: DataFrame) -> DataFrame:
