@@ -40,6 +40,9 @@ def test_baseline_quote_scoring_summarises_three_rules(spark, data_dir):
     rows = out.collect()
     symbols = {r.symbol for r in read_table(spark, root, "step_trace").select("symbol").distinct().collect()}
     assert {(r.symbol, r.rule) for r in rows} == {(s, rule) for s in symbols for rule in backtest.RULES}
+    n_steps = read_table(spark, root, "step_trace").select("run_id", "step").distinct().count()
+    for rule in backtest.RULES:
+        assert sum(r.steps for r in rows if r.rule == rule) == n_steps
     for r in rows:
         assert 0 <= r.mean_p_exponential <= 1 and 0 <= r.mean_p_linear <= 1 and r.expected_exponential >= 0
 

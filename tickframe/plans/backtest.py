@@ -104,7 +104,8 @@ def baseline_quote_scoring(
     probs = quotes.fill_probability(quotes.quoted_sides(priced))
     e = quotes.expected_fill_sizes(probs)
     return e.groupBy("symbol", "rule").agg(
-        F.countDistinct("run_id", "step").alias("steps"),
+        # Every scored step contributes exactly one bid and one ask row.
+        (F.count(F.lit(1)) / 2).cast("bigint").alias("steps"),
         F.avg(F.when(F.col("side") == "bid", F.col("d"))).alias("mean_bid_off"),
         F.avg(F.when(F.col("side") == "ask", F.col("d"))).alias("mean_ask_off"),
         F.avg(F.when(F.col("side") == "bid", F.col("bid"))).alias("mean_bid"),
