@@ -93,3 +93,16 @@ def test_risk_monitor_restart_repeats_no_alerts(spark, data_dir, scratch):
 
     first = run()
     assert run() == first
+
+
+def test_stream_volatility_restart_adds_nothing(spark, data_dir, scratch):
+    land = f"{scratch}/landing"
+    _land_files(read_table(spark, f"{data_dir}/sf0.001", "quote_ticks"), land, "quote_ticks", 2, ["timestamp"])
+
+    def run():
+        stream = sources.read_stream(spark, land, "quote_ticks", 1)
+        volatility.start_volatility(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+        return volatility.read_volatility(spark, f"{scratch}/out").count()
+
+    first = run()
+    assert first > 0 and run() == first
