@@ -47,3 +47,22 @@ def test_chunked_prefix_sum_and_running_max(spark):
     m = chunked_running_max(s, ["k"], "step", F.col("x"), "m", chunk=13)
     got = {(r.k, r.step): (round(r.s, 9), r.m) for r in m.collect()}
     assert got == want
+
+
+def test_join_small_falls_back_to_a_shuffle_join(spark):
+    from tickframe.functions.joins import join_small
+
+    big = spark.range(1000).withColumn("k", F.col("id") % 7)
+    small = spark.range(7).withColumnRenamed("id", "k").withColumn("w", F.col("k") * 10)
+    a = join_small(big, small, ["k"], max_rows=100)
+    b = join_small(big, small, ["k"], max_rows=1)
+    assert sorted(a.collect()) == sorted(b.collect()) and a.count() == 1000
+
+
+def test_label_grid_spans_blocks(spark):
+    from tickframe.operators.grid import label_grid
+
+    ranges = spark.createDataFrame([("a", 100, 100 + 10 * 25), ("b", 5, 5)], "k string, lo bigint, hi bigint")
+    got = sorted((r.k, r.label_us) for r in label_grid(ranges, ["k"], "lo", "hi", 10, block=4).collect())
+    want = [("a", 100 + 10 * i) for i in range(26)] + [("b", 5)]
+    assert got == sorted(want)
