@@ -33,15 +33,18 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def trade_ingest_query(spark: SparkSession, root: str) -> DataFrame:
+    """Store valid trade prints partitioned by exchange, symbol and date (invalid ones quarantined); return the stored trades."""
     out = sess.scratch_path(spark, "trade_ingest")
     return trades.ingest_trades_job(spark, _t(spark, root, "trade_prints"), out + "/trades", out + "/quarantine")
 
 
 def book_ingest_query(spark: SparkSession, root: str) -> DataFrame:
+    """Typed book snapshots with the first listed level of each side and the level counts."""
     return book.book_ingest(_t(spark, root, "book_snapshots"))
 
 
 def kline_ingest_query(spark: SparkSession, root: str) -> DataFrame:
+    """One typed candle per exchange, symbol, interval and open time, from the latest fetched page."""
     return klines.kline_ingest(_t(spark, root, "kline_pages"))
 
 
@@ -54,56 +57,69 @@ def kline_upsert_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trade_book_day_pairing_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per trade day: trade rows, book rows and whether the day has book data to build bars from."""
     return replay.trade_book_day_pairing(_t(spark, root, "trade_prints"), _t(spark, root, "book_snapshots"))
 
 
 def archive_range_scan_query(spark: SparkSession, root: str) -> DataFrame:
+    """Trades of one exchange and symbol over an inclusive range of UTC dates."""
     return trades.archive_range_scan(
         _t(spark, root, "trade_prints"), "kestrel", "ORBX-USDT", dt.date(2025, 6, 3), dt.date(2025, 6, 5)
     )
 
 
 def trade_bars_query(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly trade bars per exchange and symbol, empty hours included."""
     return bars.trade_bars(_t(spark, root, "trade_prints"), HOUR)
 
 
 def book_asof_sample_query(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly top of book per exchange, symbol and day, as of each hour."""
     return bars.book_asof_sample(_t(spark, root, "book_snapshots"), HOUR)
 
 
 def replay_bars_query(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly replay bars (book top, VWAP, returns, volatility, imbalance) per exchange, symbol and day."""
     return replay.build_replay_bars(_t(spark, root, "trade_prints"), _t(spark, root, "book_snapshots"), HOUR)
 
 
 def dataset_profile_query(spark: SparkSession, root: str) -> DataFrame:
+    """Size, time and price ranges, spread and volatility of the hourly replay bars per symbol."""
     return metrics.dataset_profile(replay_bars_query(spark, root))
 
 
 def replay_episode_windows_query(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded training windows cut from each day's hourly replay bars, with price and spread multipliers."""
     return episode_windows.replay_episode_windows(replay_bars_query(spark, root), n=4, length=24, warmup=5, seed=0)
 
 
 def tick_bars_query(spark: SparkSession, root: str) -> DataFrame:
+    """One-second bars of cleaned equity ticks; incomplete bars dropped."""
     return bars.tick_bars(tick_source.clean_ticks(_t(spark, root, "quote_ticks")), 1000)
 
 
 def rolling_volatility_query(spark: SparkSession, root: str) -> DataFrame:
+    """Every trailing volatility preset over each symbol-day of cleaned ticks."""
     return rolling_volatility(tick_source.clean_ticks(_t(spark, root, "quote_ticks")))
 
 
 def tick_replay_query(spark: SparkSession, root: str) -> DataFrame:
+    """One-second step tables per symbol and day from tick features, with tick-size rounding."""
     return ticks.build_tick_replay(_t(spark, root, "quote_ticks"), 1000, 0.01)
 
 
 def conform_ticks_query(spark: SparkSession, root: str) -> DataFrame:
+    """Equity ticks projected onto the six-field tick record."""
     return tick_source.conform_ticks(_t(spark, root, "quote_ticks"))
 
 
 def candle_features_query(spark: SparkSession, root: str) -> DataFrame:
+    """Range, returns and 20-candle volatility per candle after the warm-up."""
     return candles.candle_features(klines.kline_ingest(_t(spark, root, "kline_pages")))
 
 
 def candle_upsample_query(spark: SparkSession, root: str) -> DataFrame:
+    """Candles spread into evenly spaced synthetic ticks by volume."""
     rows = candles.candle_feature_rows(klines.kline_ingest(_t(spark, root, "kline_pages")))
     return candles.candle_upsample(rows, 100.0)
 
@@ -124,64 +140,77 @@ def _bt(spark: SparkSession, root: str, fee_bps: float = 0.0) -> backtest.Backte
 
 
 def episode_split_query(spark: SparkSession, root: str) -> DataFrame:
+    """Episode number, position and length of every logged step."""
     s = episodes.episode_split(_trace(spark, root))
     return s.select("run_id", "step", "episode", "step_in_episode", "episode_steps", "complete")
 
 
 def order_latency_match_query(spark: SparkSession, root: str) -> DataFrame:
+    """The step each logged action meets after one step of latency, within its episode."""
     return episodes.order_latency_match(episodes.episode_split(_trace(spark, root)), 1)
 
 
 def latency_sweep_query(spark: SparkSession, root: str) -> DataFrame:
+    """Share of logged actions still executing within their episode at latencies 1, 2, 5 and 10."""
     return episodes.latency_sweep(episodes.episode_split(_trace(spark, root)))
 
 
 def fill_fees_query(spark: SparkSession, root: str) -> DataFrame:
+    """Fills, notional and 1 bp fees per run and side."""
     steps = episodes.episode_split(_trace(spark, root))
     return ledger.fill_fees(ledger.attach_fills(_fill_log(spark, root), steps), 1.0)
 
 
 def position_ledger_query(spark: SparkSession, root: str) -> DataFrame:
+    """Running inventory and cash after each fill, per episode."""
     steps = episodes.episode_split(_trace(spark, root))
     return ledger.position_ledger(ledger.attach_fills(_fill_log(spark, root), steps), 0.0)
 
 
 def mark_to_market_query(spark: SparkSession, root: str) -> DataFrame:
+    """Inventory, cash, PnL and PnL change at every step (1 bp fee)."""
     m = _bt(spark, root, fee_bps=1.0).marked
     return m.select("run_id", "step", "episode", "mid", "q", "cash", "pnl", "delta_pnl", "trade_size")
 
 
 def step_rewards_query(spark: SparkSession, root: str) -> DataFrame:
+    """Training reward per step with its replay and capped variants."""
     r = ledger.step_rewards(_bt(spark, root).marked)
     return r.select("run_id", "step", "reward", "reward_replay", "reward_capped")
 
 
 def adaptive_rewards_query(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility-adaptive reward per step."""
     r = ledger.adaptive_rewards(_bt(spark, root).marked)
     return r.select("run_id", "step", "z", "spread_captured", "reward")
 
 
 def vol_zscore_query(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling z-score of logged volatility per episode."""
     s = episodes.episode_split(_trace(spark, root))
     z = ledger.rolling_zscore(s, F.coalesce(F.col("vol"), F.lit(0.0)), 100, 11)
     return z.select("run_id", "step", "episode", "v", "mean_v", "std_v", "rows_v", "z")
 
 
 def risk_breaches_query(spark: SparkSession, root: str) -> DataFrame:
+    """First standard-limit breach per episode and the steps truncation would drop."""
     return ledger.risk_breaches(_bt(spark, root).marked, "standard")
 
 
 def pnl_drawdown_query(spark: SparkSession, root: str) -> DataFrame:
+    """Running PnL peak, drawdown and largest drawdown per episode."""
     d = ledger.pnl_drawdown(_bt(spark, root).marked)
     return d.select("run_id", "step", "episode", "pnl", "peak", "drawdown", "max_drawdown")
 
 
 def trace_fill_events_query(spark: SparkSession, root: str) -> DataFrame:
+    """Every counted fill with the time, mid and slippage at its fill step."""
     steps = episodes.episode_split(_trace(spark, root))
     return ledger.trace_fill_events(ledger.attach_fills(_fill_log(spark, root), steps))
 
 
 def state_features_query(spark: SparkSession, root: str) -> DataFrame:
+    """Replay and basic observation features at every step."""
     return observations.state_features(_bt(spark, root).marked, 100.0)
 
 
@@ -189,6 +218,7 @@ def state_features_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_prices_query(spark: SparkSession, root: str) -> DataFrame:
+    """Limit prices, size and distance from the touch of every logged action."""
     steps = _trace(spark, root).dropDuplicates(["run_id", "step"])
     p = quotes.order_prices(steps)
     return p.select(
@@ -197,27 +227,32 @@ def order_prices_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_probability_query(spark: SparkSession, root: str) -> DataFrame:
+    """The four fill-probability models for each quoted side of every step."""
     steps = _trace(spark, root).dropDuplicates(["run_id", "step"])
     p = quotes.fill_probability(quotes.quoted_sides(quotes.order_prices(steps)))
     return p.select("run_id", "step", "side", "d", "p_exponential", "p_linear", "p_volatility", "p_tiered")
 
 
 def expected_fills_query(spark: SparkSession, root: str) -> DataFrame:
+    """Expected filled size per run and side under the exponential and linear models."""
     steps = _trace(spark, root).dropDuplicates(["run_id", "step"])
     return quotes.expected_fills(quotes.fill_probability(quotes.quoted_sides(quotes.order_prices(steps))))
 
 
 def fixed_spread_quotes_query(spark: SparkSession, root: str) -> DataFrame:
+    """What the fixed-spread rule would quote at every step."""
     q = quotes.fixed_spread_quotes(_bt(spark, root).marked)
     return q.select("run_id", "step", "q", "bid_off", "ask_off", "size_idx")
 
 
 def avellaneda_stoikov_quotes_query(spark: SparkSession, root: str) -> DataFrame:
+    """Avellaneda-Stoikov quotes at every step (k = 100)."""
     q = quotes.avellaneda_stoikov_quotes(_bt(spark, root).marked, k=100.0)
     return q.select("run_id", "step", "q", "reservation", "bid", "ask", "bid_off", "ask_off", "size_idx")
 
 
 def inventory_skew_quotes_query(spark: SparkSession, root: str) -> DataFrame:
+    """What the inventory-skew rule would quote at every step."""
     q = quotes.inventory_skew_quotes(_bt(spark, root).marked)
     return q.select("run_id", "step", "q", "bid_off", "ask_off", "size_idx")
 
@@ -228,19 +263,23 @@ def _profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_distance_profile_query(spark: SparkSession, root: str) -> DataFrame:
+    """Filled share of orders per symbol, side and half-unit distance bin, with the hit rate."""
     return _profile(spark, root)
 
 
 def fill_curve_loglinear_query(spark: SparkSession, root: str) -> DataFrame:
+    """Log-linear exponential fill curve per symbol and side."""
     return fills.fit_fill_curve_loglinear(_profile(spark, root))
 
 
 def fill_model_calibration_query(spark: SparkSession, root: str) -> DataFrame:
+    """Store the jointly fitted fill curve per symbol; return the stored parameters."""
     out = sess.scratch_path(spark, "fill_model_calibration")
     return calibration.calibration_job(spark, _trace(spark, root), _fill_log(spark, root), out)
 
 
 def baseline_quote_scoring_query(spark: SparkSession, root: str) -> DataFrame:
+    """The three baseline quoting rules scored on the same steps, per symbol and rule."""
     return backtest.baseline_quote_scoring(_trace(spark, root), _fill_log(spark, root))
 
 
@@ -248,51 +287,62 @@ def baseline_quote_scoring_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def episode_stats_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per-episode PnL, reward, fees, trades, inventory, fill rate and drawdown."""
     return backtest.episode_table(_trace(spark, root), _fill_log(spark, root))[1]
 
 
 def strategy_summary_query(spark: SparkSession, root: str) -> DataFrame:
+    """Eighteen performance metrics per strategy."""
     bt, eps = backtest.episode_table(_trace(spark, root), _fill_log(spark, root))
     return metrics.strategy_summary(eps, bt.marked)
 
 
 def strategy_leaderboard_query(spark: SparkSession, root: str) -> DataFrame:
+    """Best strategy per headline metric and whether the random control beats the rest."""
     return metrics.strategy_leaderboard(strategy_summary_query(spark, root), "random")
 
 
 def evaluation_report_query(spark: SparkSession, root: str) -> DataFrame:
+    """Evaluation per strategy against the fixed-spread baseline, with the target check."""
     return metrics.evaluation_report(episode_stats_query(spark, root), "fixed_spread")
 
 
 def backtest_report_query(spark: SparkSession, root: str) -> DataFrame:
+    """Finished-episode PnL statistics, fill share, inventory variance and drawdown per run."""
     bt, eps = backtest.episode_table(_trace(spark, root), _fill_log(spark, root))
     return metrics.backtest_report(eps, bt.marked, bt.fills)
 
 
 def inventory_stats_query(spark: SparkSession, root: str) -> DataFrame:
+    """Inventory statistics per run."""
     return metrics.inventory_stats(_bt(spark, root).marked, 0)
 
 
 def fill_stats_query(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, fills and fill rate per run."""
     return metrics.fill_stats(_fill_log(spark, root))
 
 
 def trace_summary_query(spark: SparkSession, root: str) -> DataFrame:
+    """Steps, final position, inventory range, fills and reward statistics per run."""
     bt = _bt(spark, root)
     return metrics.trace_summary(ledger.step_rewards(bt.marked), bt.fills)
 
 
 def quote_vs_market_query(spark: SparkSession, root: str) -> DataFrame:
+    """Quoted against market spread, distance behind the touch and fills per strategy."""
     steps = episodes.episode_split(_trace(spark, root))
     f = ledger.attach_fills(_fill_log(spark, root), steps)
     return metrics.quote_vs_market(quotes.order_prices(steps), f)
 
 
 def mean_pnl_curve_query(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, min and max PnL per strategy and step within episode."""
     return metrics.mean_pnl_curve(_bt(spark, root).marked)
 
 
 def value_histogram_query(spark: SparkSession, root: str) -> DataFrame:
+    """Histograms of inventory and bid offset per strategy."""
     m = _bt(spark, root).marked
     values = m.select(
         "strategy",
@@ -307,6 +357,7 @@ def value_histogram_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def strategy_evaluation_query(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole evaluation job and return the stored strategy summaries with the metrics each leads."""
     out = sess.scratch_path(spark, "strategy_evaluation")
     paths = backtest.strategy_evaluation_job(_trace(spark, root), _fill_log(spark, root), out)
     summary = spark.read.parquet(paths["strategy_summary"])
@@ -318,6 +369,7 @@ def strategy_evaluation_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluation_documents_query(spark: SparkSession, root: str) -> DataFrame:
+    """Write one JSON evaluation document per strategy and read them back."""
     report = evaluation_report_query(spark, root)
     docs = logs.evaluation_documents(report, "strategy", {"baseline": "fixed_spread", "control": "random"})
     per_agent, _ = logs.write_evaluation_documents(docs, sess.scratch_path(spark, "evaluation_documents"))
@@ -328,14 +380,17 @@ def evaluation_documents_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sharpe_query(spark: SparkSession, root: str) -> DataFrame:
+    """Sharpe ratio of logged episode PnL per training run."""
     return metrics.run_sharpe(_t(spark, root, "episode_log"), 0.0)
 
 
 def run_log_summary_query(spark: SparkSession, root: str) -> DataFrame:
+    """One summary row over all runs' episode logs."""
     return sweeps.run_log_summary(_t(spark, root, "episode_log"))
 
 
 def run_log_export_query(spark: SparkSession, root: str) -> DataFrame:
+    """Export the training and episode logs as CSV folders and read the training log back."""
     out = sess.scratch_path(spark, "run_log_export")
     training_path, _ = logs.export_run_logs(
         _t(spark, root, "training_log"), _t(spark, root, "episode_log"), out, batch_id="export-0"
@@ -344,35 +399,43 @@ def run_log_export_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seed_summary_query(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and sample deviation across seeds per sweep cell and metric."""
     return sweeps.seed_summary(_t(spark, root, "sweep_runs"))
 
 
 def sweep_best_query(spark: SparkSession, root: str) -> DataFrame:
+    """Each sweep on the full parameter grid with the best PnL and Sharpe cells marked."""
     return sweeps.sweep_best(_t(spark, root, "sweep_runs"), sweeps.sweep_grid(spark))
 
 
 def best_checkpoint_query(spark: SparkSession, root: str) -> DataFrame:
+    """Early stopping replayed over each run's evaluation log."""
     return sweeps.best_checkpoint(_t(spark, root, "eval_log"), 3)
 
 
 def gae_advantages_query(spark: SparkSession, root: str) -> DataFrame:
+    """Clipped generalised advantages and returns per rollout buffer."""
     return trajectories.gae_advantages(_t(spark, root, "rollouts"))
 
 
 def feature_scaler_query(spark: SparkSession, root: str) -> DataFrame:
+    """Standardised states and normalised advantages per rollout row."""
     r = _t(spark, root, "rollouts")
     return trajectories.feature_scaler(r, trajectories.gae_advantages(r))
 
 
 def minibatch_sample_query(spark: SparkSession, root: str) -> DataFrame:
+    """A seeded minibatch of 64 rows per rollout buffer."""
     return trajectories.sample_minibatch(_t(spark, root, "rollouts"), 64, seed=0)
 
 
 def policy_scoring_query(spark: SparkSession, root: str) -> DataFrame:
+    """Policy network logits, greedy actions and value per rollout row."""
     return trajectories.score_policy(feature_scaler_query(spark, root), _t(spark, root, "policy_weights"))
 
 
 def policy_diagnostics_query(spark: SparkSession, root: str) -> DataFrame:
+    """Clipped-objective diagnostics per rollout buffer."""
     r = _t(spark, root, "rollouts")
     adv = trajectories.gae_advantages(r)
     scaled = trajectories.feature_scaler(r, adv)
@@ -381,6 +444,7 @@ def policy_diagnostics_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_batch_prep_query(spark: SparkSession, root: str) -> DataFrame:
+    """Write shuffled, standardised training minibatches and read them back."""
     out = sess.scratch_path(spark, "training_batch_prep")
     return training.training_batch_job(spark, _t(spark, root, "rollouts"), out, 64, seed=0)
 
@@ -389,6 +453,7 @@ def training_batch_prep_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_trade_bars_query(spark: SparkSession, root: str) -> DataFrame:
+    """Run the watermarked one-minute trade bar stream to completion and return the bars."""
     from tickframe.streaming import sources as stream_sources
     from tickframe.streaming import trade_bars as stream_bars
 
@@ -401,6 +466,7 @@ def stream_trade_bars_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_volatility_query(spark: SparkSession, root: str) -> DataFrame:
+    """Run the per-symbol volatility stream to completion and return the applied ticks."""
     from tickframe.streaming import sources as stream_sources
     from tickframe.streaming import volatility as stream_vol
 
@@ -411,6 +477,7 @@ def stream_volatility_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_risk_monitor_query(spark: SparkSession, root: str) -> DataFrame:
+    """Run the risk monitor stream to completion and return the final state per episode."""
     from tickframe.streaming import risk_monitor
     from tickframe.streaming import sources as stream_sources
 
