@@ -147,3 +147,22 @@ def test_candle_features_drop_warmup(spark, data_dir):
     kept = {(r.exchange, r.symbol): r["count"] for r in f.groupBy("exchange", "symbol").count().collect()}
     for r in per_series:
         assert kept.get((r.exchange, r.symbol), 0) == max(0, r["count"] - 20)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    from tickframe import queries as Q
+
+    def rows(name):
+        df = getattr(Q, f"{name}_query")(spark, f"{data_dir}/sf0.001")
+        cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c).cast("string") if t == "date" else F.col(c)
+                for c, t in df.dtypes]
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+
+    names = ["replay_bars", "tick_replay", "archive_range_scan"]
+    utc = {n: rows(n) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for n in names:
+            assert rows(n) == utc[n], n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
