@@ -161,18 +161,22 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = DISTANCE) -> Data
     distinct = fingerprints.toDF("value").where(value.isNotNull()).distinct()
     segments = _cut(list(range(64)), distance // 2 + 1)
     variants = [(s, _mask([b for b in bits if b != wild])) for s, bits in enumerate(segments) for wild in bits]
-    keys = F.array(*[F.xxhash64(F.lit(i), value.bitwiseAND(F.lit(m))) for i, (_, m) in enumerate(variants)])
-    indexed = distinct.select(F.posexplode(keys).alias("variant", "key"), value)
+    # The last six bits of a key name its segment.
+    keys = F.array(*[
+        F.xxhash64(F.lit(i), value.bitwiseAND(F.lit(m))).bitwiseAND(F.lit(~63)).bitwiseOR(F.lit(s)) for i, (s, m) in enumerate(variants)
+    ])
+    indexed = distinct.select(F.explode(keys).alias("key"), value)
     shared = indexed.withColumn("rows", F.count("*").over(Window.partitionBy("key"))).where("rows > 1")
 
     # Of the bits outside the shared segment at most `distance` differ, so one of distance + 1 parts is equal.
-    split, first = None, 0
-    for bits in segments:
-        first += len(bits)
+    split = None
+    for s, bits in enumerate(segments):
         outside = _cut([b for b in range(64) if b not in bits], distance + 1)
         finer = F.array(*[F.xxhash64("key", F.lit(i), value.bitwiseAND(F.lit(_mask(p)))) for i, p in enumerate(outside)])
-        split = F.when(F.col("variant") < first, finer) if split is None else split.when(F.col("variant") < first, finer)
-    grouped = shared.select(F.explode(F.when(F.col("rows") <= BUSY_KEY, F.array("key")).otherwise(split)).alias("key"), value)
+        here = F.col("key").bitwiseAND(F.lit(63)) == s
+        split = F.when(here, finer) if split is None else split.when(here, finer)
+    busy = shared.where(F.col("rows") > BUSY_KEY).select(F.explode(split).alias("key"), value)
+    grouped = shared.where(F.col("rows") <= BUSY_KEY).select("key", value).unionByName(busy)
     grouped = grouped.repartition("key").sortWithinPartitions("key")
     return grouped.mapInArrow(lambda batches: _forest(batches, distance), "node bigint, low bigint")
 
