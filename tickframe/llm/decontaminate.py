@@ -16,11 +16,10 @@ punctuation, case and line breaks do not hide a leak.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.expressions import let
 from tickframe.llm.storage import read_corpus_table, stored
 
 SHINGLE_WORDS = 5
@@ -28,15 +27,10 @@ SIMILARITY = 0.8
 RADIUS = 20
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once a row, however often inner functions refer to it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _shingles(text: Column) -> Column:
     """Hashes of all ``SHINGLE_WORDS``-word shingles of a text, in order; none for shorter texts."""
     spaced = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    return _let(F.split(spaced, " "), lambda words: F.transform(
+    return let(F.split(spaced, " "), lambda words: F.transform(
         F.slice(words, 1, F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(0))),
         lambda _, i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)]),
     ))
@@ -81,7 +75,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     starts = stored(laid.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "width")).alias("places")), "benchmark_places")
 
     touched = texts.join(starts, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
-    windows = touched.select("doc_id", "text_key", F.explode(_let(_shingles(F.col("text")), lambda shingles: F.transform(
+    windows = touched.select("doc_id", "text_key", F.explode(let(_shingles(F.col("text")), lambda shingles: F.transform(
         "places", lambda at: F.struct(at["start"].alias("start"), at["width"].alias("width"), F.slice(shingles, at["start"] + 1, at["width"]).alias("window"))
     ))).alias("place")).select("doc_id", "text_key", "place.*")
     # Copies of a passage give equal windows, which are compared once.

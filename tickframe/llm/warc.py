@@ -22,16 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.storage import read_corpus_table
+from tickframe.llm.storage import read_corpus_table, stored
 from tickframe.session import scratch_path
 
 VERSION = b"WARC/1.1"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Records per archive file; keeps a file small enough to be read whole.
 RECORDS_PER_FILE = 20_000
+# Payloads with copies are sent to every worker up to this many (some 50 MB), and joined by a shuffle beyond.
+BROADCAST_ROWS = 500_000
 _START = re.compile(rb"WARC/1\.[01]\r\n")
 _GZIP = b"\x1f\x8b\x08"
-_RECORD = "record string, payload_digest string, page_id bigint, record_type string, refers_to bigint"
 
 
 def payload_digest(payload: bytes) -> str:
@@ -76,7 +77,8 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
         )
         return pa.array([m.decode("utf-8", "surrogatepass") for m in made], pa.string())
 
-    joined = rows.join(copied, "sha", "left")
+    copied = stored(copied, "archive_copies")
+    joined = rows.join(F.broadcast(copied) if copied.count() <= BROADCAST_ROWS else copied, "sha", "left")
     # The line separator is the last byte of each record.
     lines = joined.select(record("page_id", "url", "html", "kept").alias("value"))
     lines.write.option("lineSep", "\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
