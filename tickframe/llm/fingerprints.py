@@ -99,25 +99,24 @@ def signatures(texts: list[bytes]) -> np.ndarray:
     return out
 
 
+def fingerprints_of(texts: list[str | None]) -> list[str]:
+    """Fingerprints of a list of texts: ``SAMPLES`` marks of four hex digits each. Null counts as empty."""
+    out: list[str] = []
+    block: list[bytes] = []
+    held = 0
+    for text in texts:
+        data = (text or "").encode("utf-8", "surrogatepass")
+        block.append(data)
+        held += len(data)
+        if held >= BLOCK_BYTES:
+            out += [s.tobytes().hex() for s in signatures(block)]
+            block, held = [], 0
+    return out + ([s.tobytes().hex() for s in signatures(block)] if block else [])
+
+
 def fingerprint(text: Column) -> Column:
-    """Fingerprint of a text column: ``SAMPLES`` marks of four hex digits. A null text counts as empty."""
-
-    @F.arrow_udf("string")
-    def sample(texts: pa.Array) -> pa.Array:
-        out: list[str] = []
-        block: list[bytes] = []
-        held = 0
-        for t in texts:
-            data = (t.as_py() or "").encode("utf-8", "surrogatepass")
-            block.append(data)
-            held += len(data)
-            if held >= BLOCK_BYTES:
-                out += [s.tobytes().hex() for s in signatures(block)]
-                block, held = [], 0
-        out += [s.tobytes().hex() for s in signatures(block)] if block else []
-        return pa.array(out, pa.string())
-
-    return sample(text)
+    """Fingerprint of a text column."""
+    return F.arrow_udf(lambda texts: pa.array(fingerprints_of(texts.to_pylist()), pa.string()), "string")(text)
 
 
 def likeness(a: Column, b: Column) -> Column:
