@@ -159,7 +159,7 @@ class LanguageModel:
         return out
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _model(sample: tuple[tuple[str, str], ...]) -> LanguageModel:
     return LanguageModel(sample)
 
@@ -175,7 +175,8 @@ def detected_language(text: Column, sample: list[tuple[str, str]]) -> Column:
 
     @F.arrow_udf("struct<lang_pred string, score double>")
     def detect(texts: pa.Array) -> pa.Array:
-        found = _model(fixed).predict(texts.to_pylist())
+        model = _model(fixed)
+        found = [f for at in range(0, len(texts), 1000) for f in model.predict(texts.slice(at, 1000).to_pylist())]
         return pa.StructArray.from_arrays(
             [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"]
         )

@@ -40,7 +40,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Queue starts are sent to every worker up to this many rows (two dozen megabytes), and joined by a shuffle beyond.
 BROADCAST_ROWS = 500_000
 # Words whose ids a worker remembers.
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 150_000
 _MIXED_SPACE = re.compile(r"\s |\s\s")
 
 
@@ -86,7 +86,8 @@ def _tokenize(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.Recor
     encoder, part, queued = _encoder(path), TaskContext.get().partitionId(), {}
     end = np.array([END_OF_DOCUMENT], "<u2").tobytes()
     for batch in batches:
-        for at in range(0, batch.num_rows, 500):
+        pa.default_memory_pool().release_unused()
+        for at in range(0, batch.num_rows, 200):
             docs, sources, texts = (c.to_pylist() for c in batch.slice(at, 500).columns)
             if len(encoder) > _CACHED_WORDS:
                 encoder.clear()
@@ -160,7 +161,7 @@ _PIECES = [
 def _cut(batches: Iterator[pa.RecordBatch], mixture: Mixture, with_ids: bool) -> Iterator[pa.RecordBatch]:
     schema = pa.schema(_PIECES + [("ids", pa.list_(pa.int32()))] * with_ids)
     for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
+        for at in range(0, batch.num_rows, 200):
             rows: list[tuple] = []
             for doc, source, start, tokens, packed in zip(*(c.to_pylist() for c in batch.slice(at, 1000).columns)):
                 ids = np.frombuffer(packed, "<u2").astype("<u4")

@@ -32,7 +32,7 @@ WINDOW_WORDS = 50
 # Length of the gram that routes a window.
 ROUTING_WORDS = 8
 # Bytes of text hashed at a time.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 _BASE = 0x9E3779B97F4A7C15
@@ -161,6 +161,7 @@ def _pack(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Itera
 
     held = 0
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         for doc, key, text in zip(*(batch.column(i) for i in range(3))):
             data = text.as_py().encode("utf-8", "surrogatepass")
             docs.append(doc.as_py()), keys.append(key.as_py()), texts.append(data)
@@ -241,6 +242,7 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
 
     @F.arrow_udf("struct<text string, n_words bigint, n_removed bigint>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         done = [(None, 0, 0) if t is None else _cut(t, s or []) for t, s in zip(map(_py, texts), map(_py, spans))]
         columns = zip(*done) if done else ((), (), ())
         return pa.StructArray.from_arrays(
