@@ -88,7 +88,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.Recor
     for batch in batches:
         pa.default_memory_pool().release_unused()
         for at in range(0, batch.num_rows, 200):
-            docs, sources, texts = (c.to_pylist() for c in batch.slice(at, 500).columns)
+            docs, sources, texts = (c.to_pylist() for c in batch.slice(at, 200).columns)
             if len(encoder) > _CACHED_WORDS:
                 encoder.clear()
             ids = [encoder.encode(t) + end for t in texts]
@@ -163,7 +163,7 @@ def _cut(batches: Iterator[pa.RecordBatch], mixture: Mixture, with_ids: bool) ->
     for batch in batches:
         for at in range(0, batch.num_rows, 200):
             rows: list[tuple] = []
-            for doc, source, start, tokens, packed in zip(*(c.to_pylist() for c in batch.slice(at, 1000).columns)):
+            for doc, source, start, tokens, packed in zip(*(c.to_pylist() for c in batch.slice(at, 200).columns)):
                 ids = np.frombuffer(packed, "<u2").astype("<u4")
                 for begin, length, sequence, offset in mixture.pieces(source, start, tokens):
                     piece = ids[begin : begin + length]
