@@ -186,7 +186,7 @@ def test_mixture_holds_in_every_full_sequence():
     for source, total in totals.items():
         for _, length, sequence, _ in mixture.pieces(source, 0, total):
             got[sequence][source] += length
-    assert all(abs(n[s] - 10 * totals[s] / 1000) <= 5 for n in got.values() for s in totals)
+    assert all(abs(n[s] - n.total() * totals[s] / 100_000) <= 2 for n in got.values() for s in totals)
 
 
 def test_fingerprints_estimate_weighted_similarity():

@@ -98,7 +98,7 @@ def _group_links(values: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray
         if not queue:
             queue, rest = [rest[0]], rest[1:]
         pivot = queue.pop()
-        near = np.bitwise_count(rest ^ pivot) <= distance
+        near = np.bitwise_count((rest ^ pivot).view(np.uint64)) <= distance
         if near.any():
             found = rest[near]
             yield np.full(len(found), pivot), found
@@ -119,7 +119,7 @@ def _linked(keys: np.ndarray, values: np.ndarray, distance: int) -> Iterator[tup
         if not len(same):
             break
         a, b = values[same], values[same + lag]
-        near = np.bitwise_count(a ^ b) <= distance
+        near = np.bitwise_count((a ^ b).view(np.uint64)) <= distance
         yield a[near], b[near]
 
 
