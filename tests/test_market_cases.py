@@ -75,10 +75,11 @@ def test_trade_bars_conserve_amount(spark, data_dir):
     prints = read_table(spark, f"{data_dir}/sf0.01", "trade_prints")
     got = bars.trade_bars(prints, "1 hour").groupBy("exchange", "symbol").agg(F.sum("amount").alias("a"))
     want = trades.valid_trades(prints).groupBy("exchange", "symbol").agg(F.sum("amount").alias("a"))
-    j = got.join(want, ["exchange", "symbol"]).collect()
-    assert len(j) == want.count()
-    for r in j:
-        assert r.a == pytest.approx(r.a, rel=1e-12)
+    wanted = {(r.exchange, r.symbol): r.a for r in want.collect()}
+    rows = got.collect()
+    assert {(r.exchange, r.symbol) for r in rows} == set(wanted)
+    for r in rows:
+        assert r.a == pytest.approx(wanted[r.exchange, r.symbol], rel=1e-12)
 
 
 def test_trade_ingest_split_and_round_trip(spark, data_dir, scratch):
@@ -135,7 +136,9 @@ def test_kline_merge_is_idempotent_and_split_independent(spark, data_dir, scratc
     b1, b2 = pages.filter(F.col("page_id") < mid), pages.filter(F.col("page_id") >= mid)
     merged = klines.kline_upsert_job(spark, [("2", b2), ("1", b1), ("1-again", b1)], f"{scratch}/candles")
     assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
-    assert klines.rejected_pages(pages).count() >= 0
+    bodies = {r.page_id: r.body for r in pages.collect()}
+    rejected = {r.page_id for r in klines.rejected_pages(pages).collect()}
+    assert rejected == {p for p, body in bodies.items() if not (body or "").lstrip().startswith("[")}
 
 
 def test_candle_features_drop_warmup(spark, data_dir):

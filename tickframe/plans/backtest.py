@@ -58,7 +58,7 @@ def strategy_evaluation_job(
     )}
     bt = rebuild(trace, fill_log, 0.0)
     rewarded = ledger.step_rewards(bt.marked)
-    rewarded.select(*STEP_TABLE_COLUMNS).write.mode("overwrite").partitionBy("strategy").parquet(paths["steps"])
+    rewarded.select(*STEP_TABLE_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("strategy").parquet(paths["steps"])
     bt.fills.write.mode("overwrite").parquet(paths["fills"])
     steps = spark.read.parquet(paths["steps"])
     fills = spark.read.parquet(paths["fills"])

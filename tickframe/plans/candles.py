@@ -51,18 +51,23 @@ def candle_feature_rows(candles: DataFrame, window: int = 20) -> DataFrame:
     return feats.dropna(subset=["mid", "spread", "spread_pct", "ret", "log_ret", "volatility"])
 
 
+# Ticks generated at a time, so that a busy candle never becomes one huge array.
+TICK_BLOCK = 4096
+
+
 def candle_upsample(features: DataFrame, volume_per_tick: float = 100.0, bar_seconds: int = 60) -> DataFrame:
     """Spread each candle into ``max(1, floor(volume/volume_per_tick))`` evenly spaced ticks (no noise)."""
-    n = F.greatest(F.lit(1), F.floor(F.col("volume") / F.lit(volume_per_tick))).cast("int")
-    staged = features.withColumn("n_ticks", n)
-    ticks = staged.select("*", F.explode(F.sequence(F.lit(0), F.col("n_ticks") - 1)).alias("tick_index"))
-    offset_us = F.floor(F.col("tick_index") * F.lit(bar_seconds * 1_000_000) / F.col("n_ticks"))
+    n = F.greatest(F.lit(1), F.floor(F.col("volume") / F.lit(volume_per_tick))).cast("bigint")
+    last = F.col("n_ticks") - 1
+    blocks = features.withColumn("n_ticks", n).withColumn("__from", F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(TICK_BLOCK).cast("bigint"))))
+    ticks = blocks.withColumn("tick_index", F.explode(F.sequence("__from", F.least(F.col("__from") + (TICK_BLOCK - 1), last))))
+    offset_us = F.floor(F.col("tick_index") * F.lit(bar_seconds * 1_000_000).cast("bigint") / F.col("n_ticks"))
     return ticks.select(
         "exchange",
         "symbol",
         "open_time",
         F.col("tick_index").cast("int").alias("tick_index"),
-        "n_ticks",
+        F.col("n_ticks").cast("int").alias("n_ticks"),
         F.timestamp_micros(F.unix_micros("open_time") + offset_us.cast("bigint")).alias("ts"),
         F.col("mid").alias("midprice"),
         "spread",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.time import bucket_start
 from tickframe.operators.bars import last_non_null
+from tickframe.sources.stores import read_store, replace_days
 from tickframe.sources.ticks import TICK_ORDER, clean_ticks, print_count
 
 STATE = ["midprice", "spread", "best_bid", "best_ask", "bid_size", "ask_size", "ret", "vol_rolling", "imbalance"]
@@ -80,16 +81,8 @@ def build_tick_replay(raw_ticks: DataFrame, step_ms: int = 1000, tick_size: floa
 
 def write_tick_replay(steps: DataFrame, path: str) -> None:
     """Store step tables partitioned by symbol and date; a rerun replaces only its days."""
-    (
-        steps.hint("rebalance", "symbol", "date")
-        .sortWithinPartitions("step")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("symbol", "date")
-        .parquet(path)
-    )
+    replace_days(steps, path, keys=["symbol", "date"], sort=["step"])
 
 
 def read_tick_replay(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.withColumn("date", F.col("date").cast("date")).select(*TICK_REPLAY_COLUMNS)
+    return read_store(spark, path, ["symbol", "date"]).select(*TICK_REPLAY_COLUMNS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators import trajectories as tr
 from tickframe.plans.episode_windows import keyed_uniform
+from tickframe.sources.stores import read_store
 
 
 def training_batches(rollouts: DataFrame, minibatch_size: int = 64, seed: int = 0) -> DataFrame:
@@ -38,8 +39,8 @@ def training_batch_job(spark: SparkSession, rollouts: DataFrame, out_path: str,
     (
         batches.hint("rebalance", "run_id", "update_id")
         .sortWithinPartitions("update_id", "minibatch", "position")
-        .write.mode("overwrite")
+        .write.mode("overwrite").option("partitionOverwriteMode", "static")
         .partitionBy("run_id")
         .parquet(out_path)
     )
-    return spark.read.parquet(out_path)
+    return read_store(spark, out_path, ["run_id"], batches.schema).select(*batches.columns)

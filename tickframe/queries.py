@@ -39,20 +39,28 @@ def trade_ingest_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def book_ingest_query(spark: SparkSession, root: str) -> DataFrame:
-    """Typed book snapshots with the first listed level of each side and the level counts."""
-    return book.book_ingest(_t(spark, root, "book_snapshots"))
+    """Store typed book snapshots (first listed level of each side, level counts), unparseable ones also quarantined; return the stored ones."""
+    out = sess.scratch_path(spark, "book_ingest")
+    return book.ingest_book_job(_t(spark, root, "book_snapshots"), out + "/book", out + "/quarantine")
 
 
 def kline_ingest_query(spark: SparkSession, root: str) -> DataFrame:
-    """One typed candle per exchange, symbol, interval and open time, from the latest fetched page."""
-    return klines.kline_ingest(_t(spark, root, "kline_pages"))
+    """Store one typed candle per exchange, symbol, interval and open time, and the pages without candles; return the candles."""
+    return klines.ingest_pages_job(_t(spark, root, "kline_pages"), sess.scratch_path(spark, "kline_ingest"))
 
 
 def kline_upsert_query(spark: SparkSession, root: str) -> DataFrame:
     """Apply landed pages day by day (UTC date of fetch) to a stored candle table."""
-    pages = _t(spark, root, "kline_pages").withColumn("__day", micros_date(F.unix_micros("fetched_at")))
-    days = sorted(r["__day"] for r in pages.select("__day").distinct().collect())
-    batches = [(d.isoformat(), pages.filter(F.col("__day") == F.lit(d)).drop("__day")) for d in days]
+    pages = _t(spark, root, "kline_pages")
+    days = sorted(r[0] for r in pages.select(micros_date(F.unix_micros("fetched_at"))).distinct().collect())
+
+    def fetched_on(day: dt.date) -> DataFrame:
+        # A range of the stored column, so the scan skips the other days' row groups.
+        start = (day - dt.date(1970, 1, 1)).days * 86_400_000_000
+        at = F.col("fetched_at")
+        return pages.filter((at >= F.timestamp_micros(F.lit(start))) & (at < F.timestamp_micros(F.lit(start + 86_400_000_000))))
+
+    batches = [(d.isoformat(), fetched_on(d)) for d in days]
     return klines.kline_upsert_job(spark, batches, sess.scratch_path(spark, "kline_upsert"))
 
 
@@ -79,18 +87,25 @@ def book_asof_sample_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_bars_query(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly replay bars (book top, VWAP, returns, volatility, imbalance) per exchange, symbol and day."""
+    """Store hourly replay bars (book top, VWAP, returns, volatility, imbalance) by day, and the trade days skipped for want of a book; return the bars."""
+    out = sess.scratch_path(spark, "replay_bars")
+    skipped = replay.replay_bars_job(spark, _t(spark, root, "trade_prints"), _t(spark, root, "book_snapshots"), out + "/bars", HOUR)
+    skipped.write.parquet(out + "/skipped")
+    return replay.read_replay_bars(spark, out + "/bars")
+
+
+def _replay_bars(spark: SparkSession, root: str) -> DataFrame:
     return replay.build_replay_bars(_t(spark, root, "trade_prints"), _t(spark, root, "book_snapshots"), HOUR)
 
 
 def dataset_profile_query(spark: SparkSession, root: str) -> DataFrame:
     """Size, time and price ranges, spread and volatility of the hourly replay bars per symbol."""
-    return metrics.dataset_profile(replay_bars_query(spark, root))
+    return metrics.dataset_profile(_replay_bars(spark, root))
 
 
 def replay_episode_windows_query(spark: SparkSession, root: str) -> DataFrame:
     """Seeded training windows cut from each day's hourly replay bars, with price and spread multipliers."""
-    return episode_windows.replay_episode_windows(replay_bars_query(spark, root), n=4, length=24, warmup=5, seed=0)
+    return episode_windows.replay_episode_windows(_replay_bars(spark, root), n=4, length=24, warmup=5, seed=0)
 
 
 def tick_bars_query(spark: SparkSession, root: str) -> DataFrame:
@@ -104,8 +119,10 @@ def rolling_volatility_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tick_replay_query(spark: SparkSession, root: str) -> DataFrame:
-    """One-second step tables per symbol and day from tick features, with tick-size rounding."""
-    return ticks.build_tick_replay(_t(spark, root, "quote_ticks"), 1000, 0.01)
+    """Store one-second step tables per symbol and day from tick features, with tick-size rounding; return them."""
+    out = sess.scratch_path(spark, "tick_replay")
+    ticks.write_tick_replay(ticks.build_tick_replay(_t(spark, root, "quote_ticks"), 1000, 0.01), out)
+    return ticks.read_tick_replay(spark, out)
 
 
 def conform_ticks_query(spark: SparkSession, root: str) -> DataFrame:
@@ -371,7 +388,7 @@ def strategy_evaluation_query(spark: SparkSession, root: str) -> DataFrame:
 def evaluation_documents_query(spark: SparkSession, root: str) -> DataFrame:
     """Write one JSON evaluation document per strategy and read them back."""
     report = evaluation_report_query(spark, root)
-    docs = logs.evaluation_documents(report, "strategy", {"baseline": "fixed_spread", "control": "random"})
+    docs = logs.evaluation_documents(report, "strategy", {"baseline": "fixed_spread"})
     per_agent, _ = logs.write_evaluation_documents(docs, sess.scratch_path(spark, "evaluation_documents"))
     return logs.read_evaluation_documents(spark, per_agent)
 
@@ -431,7 +448,9 @@ def minibatch_sample_query(spark: SparkSession, root: str) -> DataFrame:
 
 def policy_scoring_query(spark: SparkSession, root: str) -> DataFrame:
     """Policy network logits, greedy actions and value per rollout row."""
-    return trajectories.score_policy(feature_scaler_query(spark, root), _t(spark, root, "policy_weights"))
+    r = _t(spark, root, "rollouts")
+    states = trajectories.standardize_states(r.select("run_id", "update_id", "t", "state"), trajectories.state_stats(r))
+    return trajectories.score_policy(states, _t(spark, root, "policy_weights"))
 
 
 def policy_diagnostics_query(spark: SparkSession, root: str) -> DataFrame:
@@ -471,7 +490,8 @@ def stream_volatility_query(spark: SparkSession, root: str) -> DataFrame:
     from tickframe.streaming import volatility as stream_vol
 
     out = sess.scratch_path(spark, "stream_volatility")
-    q = stream_vol.start_volatility(stream_sources.read_stream(spark, root, "quote_ticks"), out + "/ticks", out + "/_checkpoint")
+    feed = stream_sources.read_stream(spark, root, "quote_ticks", with_position=True)
+    q = stream_vol.start_volatility(feed, out + "/ticks", out + "/_checkpoint")
     q.awaitTermination()
     return stream_vol.read_volatility(spark, out + "/ticks")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.time import micros_date
+from tickframe.sources.stores import path_exists, read_store
 
 KEY = ["exchange", "symbol", "bar_interval", "open_time"]
 CANDLE_COLUMNS = [
@@ -17,6 +18,7 @@ CANDLE_COLUMNS = [
 
 # Positions of the fields in a landed candle array (element 11 is unused).
 OPEN_TIME, OPEN, HIGH, LOW, CLOSE, VOLUME, CLOSE_TIME, QUOTE_VOLUME, TRADES, TAKER_BASE, TAKER_QUOTE = range(11)
+CANDLE_FIELDS = 12
 
 
 def _parsed_pages(pages: DataFrame) -> DataFrame:
@@ -39,11 +41,11 @@ def _num(arr: F.Column, i: int) -> F.Column:
 
 
 def page_candles(pages: DataFrame) -> DataFrame:
-    """Every candle of every page, typed, before deduplication."""
+    """Every candle of every page, typed, before deduplication; arrays of another length are no candles."""
     c = F.col("__c")
     exploded = _parsed_pages(pages).select(
         "page_id", "exchange", "symbol", "bar_interval", "fetched_at", F.explode("__candles").alias("__c")
-    )
+    ).filter(F.size("__c") == CANDLE_FIELDS)
     return exploded.select(
         "exchange",
         "symbol",
@@ -82,6 +84,13 @@ def kline_ingest(pages: DataFrame) -> DataFrame:
     return latest_version(page_candles(pages))
 
 
+def ingest_pages_job(pages: DataFrame, store_root: str) -> DataFrame:
+    """Store the typed candles of ``pages`` and the pages that hold none; return the stored candles."""
+    candles = kline_ingest(pages)
+    table = os.path.join(store_root, "candles")
+    candles.write.mode("overwrite").parquet(table)
+    rejected_pages(pages).write.mode("overwrite").parquet(os.path.join(store_root, "rejected"))
+    return pages.sparkSession.read.schema(candles.schema).parquet(table)
 
 
 STORE_PARTITIONS = ["exchange", "symbol", "open_date"]
@@ -103,8 +112,8 @@ def merge_batch_into_store(spark: SparkSession, batch: DataFrame, store_root: st
     incoming = _with_open_date(page_candles(batch))
     touched = incoming.select(*STORE_PARTITIONS).distinct()
     rows = incoming
-    if _exists(spark, table):
-        stored = spark.read.parquet(table).join(touched, on=STORE_PARTITIONS, how="left_semi")
+    if path_exists(spark, table):
+        stored = read_store(spark, table, STORE_PARTITIONS, incoming.schema).join(touched, on=STORE_PARTITIONS, how="left_semi")
         rows = stored.select(*CANDLE_COLUMNS, "open_date").unionByName(incoming)
     merged = latest_version(rows.drop("open_date"))
     staging = os.path.join(store_root, "_staging", batch_id)
@@ -121,7 +130,7 @@ def merge_batch_into_store(spark: SparkSession, batch: DataFrame, store_root: st
 
 
 def read_candle_store(spark: SparkSession, store_root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(store_root, "candles")).select(*CANDLE_COLUMNS)
+    return read_store(spark, os.path.join(store_root, "candles"), STORE_PARTITIONS).select(*CANDLE_COLUMNS)
 
 
 def kline_upsert_job(spark: SparkSession, batches: list[tuple[str, DataFrame]], store_root: str) -> DataFrame:
@@ -129,9 +138,3 @@ def kline_upsert_job(spark: SparkSession, batches: list[tuple[str, DataFrame]],
     for batch_id, pages in batches:
         merge_batch_into_store(spark, pages, store_root, batch_id)
     return read_candle_store(spark, store_root)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

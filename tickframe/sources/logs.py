@@ -13,17 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickframe.sources.stores import path_exists
+
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def append_log(df: DataFrame, root: str, kind: str, batch_id: str, columns: list[str] | None = None) -> str:
     """Write one batch of a log under ``root/kind/run_id=…/batch=…`` as CSV with a header.
 
-    Columns follow ``columns`` when given, else they are sorted by name (``run_id`` is
-    the folder). Returns the log folder.
+    The first batch sets the log's column order: ``columns`` when given, else sorted by name
+    (``run_id`` is the folder). Later batches are written in that order, whatever theirs is, and
+    must have the same columns. Returns the log folder.
     """
     path = os.path.join(root, kind)
     body = [c for c in (columns or sorted(df.columns)) if c != "run_id"]
+    if path_exists(df.sparkSession, path) and (header := _header(df.sparkSession, path)):
+        if set(header) != set(body):
+            raise ValueError(f"{path} has the columns {header}, not {body}")
+        body = header
     out = df.select(*body, "run_id").withColumn("batch", F.lit(batch_id))
     (
         out.hint("rebalance", "run_id")
@@ -37,15 +44,20 @@ def append_log(df: DataFrame, root: str, kind: str, batch_id: str, columns: list
     return path
 
 
+def _header(spark: SparkSession, path: str) -> list[str]:
+    """Columns of the stored CSV files, in their order."""
+    return [c for c in spark.read.option("header", True).csv(path).columns if c not in ("run_id", "batch")]
+
+
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV log folder back with its declared schema (``run_id`` comes from the folder).
 
-    CSV columns are matched by position, so the header (written in the caller's order or
-    sorted) is read first and the declared types are laid out in that order.
+    CSV columns are matched by position, so the header is read first and the declared types are
+    laid out in that order. The folder's values are declared as text: run ``0042`` stays ``0042``.
     """
-    header = [c for c in spark.read.option("header", True).csv(path).columns if c not in ("run_id", "batch")]
     types = {f.name: f for f in schema.fields}
-    body = T.StructType([types[c] for c in header])
+    folders = [T.StructField(c, T.StringType()) for c in ("run_id", "batch")]
+    body = T.StructType([*(types[c] for c in _header(spark, path)), *folders])
     df = (
         spark.read.schema(body)
         .option("header", True)
@@ -97,9 +109,13 @@ def evaluation_documents(report: DataFrame, agent_col: str, config: dict[str, st
 
 
 def write_evaluation_documents(docs: DataFrame, root: str) -> tuple[str, str]:
-    """Write one JSON document per agent and a comparison document mapping agent to metrics."""
+    """Write one JSON document per agent and a comparison document mapping agent to metrics.
+
+    Documents of an earlier evaluation in ``root`` are replaced. Each lies in a folder named after its agent.
+    """
     per_agent = os.path.join(root, "agents")
-    docs.hint("rebalance", "agent").write.mode("overwrite").partitionBy("agent").json(per_agent)
+    named = docs.withColumn("name", F.col("agent")).hint("rebalance", "name")
+    named.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("name").json(per_agent)
     comparison = os.path.join(root, "comparison")
     # Built from the stored documents, so the report behind them is computed once.
     docs = read_evaluation_documents(docs.sparkSession, per_agent)
@@ -110,6 +126,4 @@ def write_evaluation_documents(docs: DataFrame, root: str) -> tuple[str, str]:
 
 
 def read_evaluation_documents(spark: SparkSession, per_agent: str) -> DataFrame:
-    body = T.StructType([f for f in DOC_SCHEMA.fields if f.name != "agent"])
-    df = spark.read.schema(body).option("basePath", per_agent).json(per_agent)
-    return df.select(F.col("agent").cast("string"), "evaluated_at", "metrics", "config")
+    return spark.read.schema(DOC_SCHEMA).json(per_agent).select(*DOC_SCHEMA.names)

@@ -18,13 +18,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.operators import ledger
 from tickframe.plans.backtest import rebuild
 from tickframe.schemas import FILL_LOG, STEP_TRACE
+from tickframe.sources.stores import path_exists, read_store
 
 STATE_COLUMNS = ["run_id", "episode", "last_step", "q", "cash", "pnl", "breach_step", "reason"]
+RAW_KEYS = ["run_id", "batch"]
 
 
 def episode_state(trace: DataFrame, fill_log: DataFrame, max_inventory: float = 100.0) -> DataFrame:
@@ -64,13 +67,11 @@ class RiskMonitor:
         self.alerts = os.path.join(root, "alerts")
 
     @staticmethod
-    def _read_runs(spark: SparkSession, path: str, schema, runs: list[str]) -> DataFrame:
-        try:
-            df = spark.read.option("basePath", path).parquet(path)
-        except Exception:
+    def _read_runs(spark: SparkSession, path: str, schema: T.StructType, runs: DataFrame) -> DataFrame:
+        """Landed rows of ``runs``; none if nothing has landed yet. A failed read fails the batch."""
+        if not path_exists(spark, path):
             return spark.createDataFrame([], schema)
-        df = df.filter(F.col("run_id").isin(runs))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return read_store(spark, path, RAW_KEYS, schema).join(runs, "run_id", "left_semi").select(*schema.names)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -82,24 +83,19 @@ class RiskMonitor:
             df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy("run_id", "batch").parquet(path)
-        # The runs of one micro-batch are few; filtering the run partitions by them prunes
+        # The runs of one micro-batch are few; joining the run partitions with them prunes
         # the raw store to the touched runs instead of scanning all history.
-        touched = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
-        if not touched:
-            return
+        touched = batch.select("run_id").distinct()
         all_steps = self._read_runs(spark, self.raw_steps, STEP_TRACE, touched)
         all_fills = self._read_runs(spark, self.raw_fills, FILL_LOG, touched)
         state = episode_state(all_steps, all_fills, self.max_inventory).withColumn("batch", F.lit(batch_id))
         state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.states)
         fresh = spark.read.parquet(self.states).filter(F.col("batch") == batch_id).filter(F.col("breach_step").isNotNull())
-        try:
-            earlier = spark.read.parquet(self.alerts).filter(F.col("batch") < batch_id)
-            fresh = fresh.join(earlier.select("run_id", "episode"), on=["run_id", "episode"], how="left_anti")
-        except Exception:
-            pass
-        fresh.select("run_id", "episode", "breach_step", "reason", F.current_timestamp().alias("alerted_at")).withColumn(
-            "batch", F.lit(batch_id)
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.alerts)
+        alerts = fresh.select("run_id", "episode", "breach_step", "reason", F.current_timestamp().alias("alerted_at"), F.lit(batch_id).alias("batch"))
+        if path_exists(spark, self.alerts):
+            earlier = spark.read.schema(alerts.schema).parquet(self.alerts).filter(F.col("batch") < batch_id)
+            alerts = alerts.join(earlier.select("run_id", "episode"), on=["run_id", "episode"], how="left_anti")
+        alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.alerts)
 
 
 def start_risk_monitor(

@@ -2,7 +2,7 @@
 
 State per symbol (``applyInPandasWithState``): the last applied timestamp, the last 20
 applied prices and the applied and dropped counts. In each micro-batch a symbol's new
-ticks are sorted by time; a tick not later than the last applied one (a repeat or an
+ticks are sorted by time, equal times in the order they were landed; a tick not later than the last applied one (a repeat or an
 out-of-order arrival) is dropped and counted. Everything inside a group is vectorised.
 """
 
@@ -20,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 HISTORY = 20
+# Optional columns of the feed that tell where a tick was landed.
+POSITION = ["file_name", "row_index"]
 MIN_PRICES = 10
 SCALE = math.sqrt(252)
 
@@ -80,7 +82,7 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         last_us, prices, applied, dropped = None, [], 0, 0
     pdf = pd.concat(list(batches), ignore_index=True)
     pdf = pdf[pdf["midprice"].notna() & np.isfinite(pdf["midprice"].astype(float))]
-    pdf = pdf.sort_values(["ts_us", "midprice"], kind="mergesort")
+    pdf = pdf.sort_values(["ts_us", *[c for c in POSITION if c in pdf]], kind="stable")
     ts_us = pdf["ts_us"].to_numpy(np.int64)
     mids = pdf["midprice"].to_numpy(float)
     keep, ret, vol, hist = apply_ticks(ts_us, mids, last_us, prices, applied)
@@ -112,7 +114,8 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
 
 def volatility_stream(ticks: DataFrame) -> DataFrame:
     """Streaming rows: one ``tick`` row per applied tick and a ``dropped`` running count per symbol and batch."""
-    rows = ticks.select("symbol", F.unix_micros("timestamp").alias("ts_us"), "midprice")
+    position = [c for c in POSITION if c in ticks.columns]
+    rows = ticks.select("symbol", F.unix_micros("timestamp").alias("ts_us"), "midprice", *position)
     return rows.groupBy("symbol").applyInPandasWithState(
         _update, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
