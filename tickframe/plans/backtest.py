@@ -85,15 +85,20 @@ def baseline_quote_scoring(
     For every step each rule gives offsets and a size index; these are priced like a logged
     action and scored with the exponential and linear fill models.
     """
-    bt = rebuild(trace, fill_log)
-    m = bt.marked
-    scored = [
-        quotes.fixed_spread_quotes(m).withColumn("rule", F.lit("fixed_spread")),
-        quotes.avellaneda_stoikov_quotes(m, k=k).drop("bid", "ask", "reservation").withColumn("rule", F.lit("avellaneda_stoikov")),
-        quotes.inventory_skew_quotes(m).withColumn("rule", F.lit("inventory_skew")),
-    ]
-    cols = ["run_id", "step", "symbol", "mid", "spread", "vol", "q", "rule", "bid_off", "ask_off", "size_idx"]
-    rules = scored[0].select(*cols).unionByName(scored[1].select(*cols)).unionByName(scored[2].select(*cols))
+    # The ledger is built once; each step then carries one entry per rule and is spread over them.
+    rows = rebuild(trace, fill_log).marked
+    scorers = {
+        "fixed_spread": quotes.fixed_spread_quotes,
+        "avellaneda_stoikov": lambda m: quotes.avellaneda_stoikov_quotes(m, k=k),
+        "inventory_skew": quotes.inventory_skew_quotes,
+    }
+    offsets = ["bid_off", "ask_off", "size_idx"]
+    for rule, quote in scorers.items():
+        entry = F.struct(F.lit(rule).alias("rule"), *[F.col(c).cast("int").alias(c) for c in offsets])
+        rows = quote(rows).withColumn(f"__{rule}", entry).drop(*offsets, "bid", "ask", "reservation")
+    cols = ["run_id", "step", "symbol", "mid", "spread", "vol", "q"]
+    rules = rows.select(*cols, F.inline(F.array(*[f"__{rule}" for rule in scorers])))
+    cols += ["rule", *offsets]
     as_actions = rules.select(
         *cols,
         F.col("bid_off").alias("action_bid_off"),
