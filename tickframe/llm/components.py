@@ -26,8 +26,13 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(least.select("node", F.col("root").alias("low"))).distinct()
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "low"))).first())
+def _settled(links: DataFrame) -> bool:
+    """True if every node has one link and none leads on: each node then points at its component's smallest."""
+    ends = links.select("node", F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+        links.select(F.col("low").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into"))
+    )
+    tally = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return tally.where("out > 1 OR out = 1 AND into = 1").count() == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -40,8 +45,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.where("node <> low").select(F.greatest("node", "low").alias("node"), F.least("node", "low").alias("low")).distinct(),
         "components",
     )
-    before, state = None, _state(now)
-    while state != before:
+    while not _settled(now):
         now = stored(_small_star(_large_star(now)), "components")
-        before, state = state, _state(now)
     return now.select("node", F.col("low").alias("component"))

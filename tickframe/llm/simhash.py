@@ -35,6 +35,8 @@ ASCII_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 BUSY_KEY = 1024
 # Up to this many fingerprints per key are compared in whole-column steps.
 SMALL_GROUP = 32
+# Links handed back to Spark at a time.
+LINKS_PER_BATCH = 50_000
 # A hash has 64 bits; counting in bytes is safe for this many hashes at a time.
 _BYTE_SUM = 255
 
@@ -124,31 +126,31 @@ def _linked(keys: np.ndarray, values: np.ndarray, distance: int) -> Iterator[tup
 
 
 def _forest(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
-    """Link a partition's fingerprints, sorted by key, leaving out links that close a circle."""
+    """Join a partition's fingerprints, sorted by key, and link each to the smallest it is joined with here."""
     parent: dict[int, int] = {}
     keys, values = np.empty(0, np.int64), np.empty(0, np.int64)
 
-    def links(k: np.ndarray, v: np.ndarray) -> pa.RecordBatch:
-        out = []
+    def join(k: np.ndarray, v: np.ndarray) -> None:
         for a, b in _linked(k, v, distance):
             for x, y in zip(a.tolist(), b.tolist()):
                 p, q = _root(parent, x), _root(parent, y)
                 if p != q:
                     parent[max(p, q)] = min(p, q)
-                    out.append((x, y))
-        return pa.RecordBatch.from_arrays(
-            [pa.array([e[0] for e in out], pa.int64()), pa.array([e[1] for e in out], pa.int64())], ["node", "low"]
-        )
 
     for batch in batches:
         keys = np.concatenate((keys, batch.column(0).to_numpy()))
         values = np.concatenate((values, batch.column(1).to_numpy()))
         if len(keys) and keys[0] != keys[-1]:
             last = np.searchsorted(keys, keys[-1])  # the last key may go on in the next batch
-            yield links(keys[:last], values[:last])
+            join(keys[:last], values[:last])
             keys, values = keys[last:], values[last:]
     if len(keys):
-        yield links(keys, values)
+        join(keys, values)
+    nodes = list(parent)
+    for at in range(0, len(nodes), LINKS_PER_BATCH):
+        some = nodes[at : at + LINKS_PER_BATCH]
+        roots = [_root(parent, x) for x in some]
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array(roots, pa.int64())], ["node", "low"])
 
 
 def fingerprint_links(fingerprints: DataFrame, distance: int = DISTANCE) -> DataFrame:
