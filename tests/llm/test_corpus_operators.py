@@ -83,7 +83,10 @@ def test_fingerprint_links_find_every_close_pair(spark):
         return {v: find(v) for v in signed}
 
     near = ((v, w) for v in signed for w in array[np.bitwise_count((array ^ v).view(np.uint64)) <= 4].tolist())
-    assert components(rows) == components(near)
+    expected = components(near)
+    assert components(rows) == expected
+    short = simhash.fingerprint_links(spark.createDataFrame([(v,) for v in signed], "fp bigint"), to_smallest=True)
+    assert components([tuple(r) for r in short.collect()]) == expected
 
 
 def test_near_duplicates_on_odd_rows(spark, texts):

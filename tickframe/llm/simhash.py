@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -125,39 +126,49 @@ def _linked(keys: np.ndarray, values: np.ndarray, distance: int) -> Iterator[tup
         yield a[near], b[near]
 
 
-def _forest(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
-    """Join a partition's fingerprints, sorted by key, and link each to the smallest it is joined with here."""
+def _forest(batches: Iterator[pa.RecordBatch], distance: int, to_smallest: bool) -> Iterator[pa.RecordBatch]:
+    """Link a partition's fingerprints, sorted by key, leaving out links that close a circle.
+
+    The links are close pairs or, with ``to_smallest``, lead from each value to the smallest it is joined with here.
+    """
     parent: dict[int, int] = {}
     keys, values = np.empty(0, np.int64), np.empty(0, np.int64)
 
-    def join(k: np.ndarray, v: np.ndarray) -> None:
+    def joined(k: np.ndarray, v: np.ndarray) -> Iterator[tuple[int, int]]:
         for a, b in _linked(k, v, distance):
             for x, y in zip(a.tolist(), b.tolist()):
                 p, q = _root(parent, x), _root(parent, y)
                 if p != q:
                     parent[max(p, q)] = min(p, q)
-
-    for batch in batches:
-        keys = np.concatenate((keys, batch.column(0).to_numpy()))
-        values = np.concatenate((values, batch.column(1).to_numpy()))
-        if len(keys) and keys[0] != keys[-1]:
-            last = np.searchsorted(keys, keys[-1])  # the last key may go on in the next batch
-            join(keys[:last], values[:last])
-            keys, values = keys[last:], values[last:]
-    if len(keys):
-        join(keys, values)
-    nodes = list(parent)
-    for at in range(0, len(nodes), LINKS_PER_BATCH):
-        some = nodes[at : at + LINKS_PER_BATCH]
-        roots = [_root(parent, x) for x in some]
-        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array(roots, pa.int64())], ["node", "low"])
-
-
-def fingerprint_links(fingerprints: DataFrame, distance: int = DISTANCE) -> DataFrame:
+                    yield x, y
+
+    def pairs() -> Iterator[tuple[int, int]]:
+        nonlocal keys, values
+        for batch in batches:
+            keys = np.concatenate((keys, batch.column(0).to_numpy()))
+            values = np.concatenate((values, batch.column(1).to_numpy()))
+            if len(keys) and keys[0] != keys[-1]:
+                last = np.searchsorted(keys, keys[-1])  # the last key may go on in the next batch
+                yield from joined(keys[:last], values[:last])
+                keys, values = keys[last:], values[last:]
+        if len(keys):
+            yield from joined(keys, values)
+
+    links = pairs()
+    if to_smallest:
+        for _ in links:
+            pass
+        links = ((x, _root(parent, x)) for x in list(parent))
+    while some := list(islice(links, LINKS_PER_BATCH)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*some)], ["node", "low"])
+
+
+def fingerprint_links(fingerprints: DataFrame, distance: int = DISTANCE, to_smallest: bool = False) -> DataFrame:
     """Links ``node, low`` that connect all fingerprints within ``distance`` bits of each other.
 
     ``fingerprints`` has one bigint column. Chains of the returned links join exactly the values
-    that chains of pairs within ``distance`` bits join; not every such pair is listed itself.
+    that chains of pairs within ``distance`` bits join; not every such pair is listed itself. Each link is
+    such a pair, unless ``to_smallest`` asks for shorter chains: links to the smallest value that a task joined.
     """
     value = F.col("value")
     distinct = fingerprints.toDF("value").where(value.isNotNull()).distinct()
@@ -180,7 +191,7 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = DISTANCE) -> Data
     busy = shared.where(F.col("rows") > BUSY_KEY).select(F.explode(split).alias("key"), value)
     grouped = shared.where(F.col("rows") <= BUSY_KEY).select("key", value).unionByName(busy)
     grouped = grouped.repartition("key").sortWithinPartitions("key")
-    return grouped.mapInArrow(lambda batches: _forest(batches, distance), "node bigint, low bigint")
+    return grouped.mapInArrow(lambda batches: _forest(batches, distance, to_smallest), "node bigint, low bigint")
 
 
 def near_duplicate_groups(
@@ -195,7 +206,7 @@ def near_duplicate_groups(
     Repeated rows come back as often as they came. Other columns of ``docs`` are ignored.
     """
     prints = stored(docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")), "fingerprints")
-    roots = connected_components(fingerprint_links(prints.select("fingerprint"), distance))
+    roots = connected_components(fingerprint_links(prints.select("fingerprint"), distance, to_smallest=True))
     groups = (
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
         .join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
