@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm.storage import read_corpus_table
+from tickframe.llm.storage import limit_batches, read_corpus_table
 
 SAMPLE_TEXTS = 100
 SAMPLE_CHARS = 30_000
@@ -195,6 +195,7 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     Repeated rows are judged alike. Rows without a ``doc_id`` are not held out. Columns of these names
     are replaced.
     """
+    limit_batches(docs.sparkSession)
     known = docs.where(~held_out(F.col("doc_id")))
     judged = docs.withColumn("_found", detected_language(F.col("text"), sample_by_language(known)))
     added = {"held_out": held_out(F.col("doc_id")), "lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}

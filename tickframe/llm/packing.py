@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm.storage import read_corpus_table, stored
+from tickframe.llm.storage import limit_batches, read_corpus_table, stored
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -184,6 +184,7 @@ def pack_sequences(
     as empty (the end id alone), a null source as the source ``""``; repeated rows are packed as often as
     they come.
     """
+    limit_batches(docs.sparkSession)
     path = os.path.join(tokenizers, VOCABULARY)
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("source", F.lit("")).alias("source"), "text")
     queued = stored(

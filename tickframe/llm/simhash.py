@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.components import connected_components
-from tickframe.llm.storage import read_corpus_table, stored
+from tickframe.llm.storage import limit_batches, read_corpus_table, stored
 
 SHINGLE_WORDS = 4
 DISTANCE = 4
@@ -205,6 +205,7 @@ def near_duplicate_groups(
     Rows without an id get their component's smallest id, or null if nothing in it has an id.
     Repeated rows come back as often as they came. Other columns of ``docs`` are ignored.
     """
+    limit_batches(docs.sparkSession)
     prints = stored(docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")), "fingerprints")
     roots = connected_components(fingerprint_links(prints.select("fingerprint"), distance, to_smallest=True))
     groups = (

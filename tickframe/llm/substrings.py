@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.storage import read_corpus_table
+from tickframe.llm.storage import limit_batches, read_corpus_table
 
 WINDOW_WORDS = 50
 # Length of the gram that routes a window.
@@ -206,6 +206,7 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS, buckets: i
     are spread (the session's shuffle partitions if not given); one bucket must fit in a worker's memory.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text"
