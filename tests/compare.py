@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = [
-    "trade_prints", "book_snapshots", "kline_pages", "quote_ticks", "step_trace", "fill_log", "episode_log",
+    "trade_prints", "book_snapshots", "dense_trades", "dense_books", "kline_pages", "quote_ticks", "step_trace", "fill_log", "episode_log",
     "training_log", "eval_log", "sweep_runs", "rollouts", "policy_weights",
 ]
 

@@ -1,7 +1,9 @@
-"""Observation features a policy sees at each logged step, in the replay and basic layouts."""
+"""Observation features a policy sees at each logged step, in the replay, basic and realistic layouts."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,3 +37,24 @@ def state_features(marked: DataFrame, max_inventory: float = 100.0) -> DataFrame
         (F.col("q") / F.lit(max_inventory)).alias("b_inv"),
         ((n - k) / n).alias("b_time_left"),
     )
+
+
+def realistic_observations(marked: DataFrame, max_inventory: float = 300.0, episode_length: int = 1000, window: int = 20) -> DataFrame:
+    """Realistic layout (``r_*``): return, annualised volatility of the last ``window`` mids, spread, inventory, time left.
+
+    Volatility is 0 until the episode has half a window of mids. Time left refers to the fixed ``episode_length``,
+    since a policy cannot know how long its episode will last.
+    """
+    w = Window.partitionBy(RUN, EP).orderBy("step")
+    k = F.col("step_in_episode")
+    staged = marked.withColumn("__ratio", F.try_divide(F.col("mid"), F.lag("mid").over(w)))
+    vol = F.stddev_pop(F.log("__ratio")).over(w.rowsBetween(2 - window, 0)) * F.lit(math.sqrt(252))
+    return staged.select(
+        RUN,
+        "step",
+        F.coalesce(F.col("__ratio") - 1, F.lit(0.0)).alias("r_ret"),
+        F.when(k + 1 >= window // 2, F.coalesce(vol, F.lit(0.0))).otherwise(F.lit(0.0)).alias("r_vol"),
+        F.col("spread").alias("r_spread"),
+        (F.col("q") / F.lit(max_inventory)).alias("r_inv"),
+        (F.lit(1.0) - k / F.lit(episode_length)).alias("r_time_left"),
+    )

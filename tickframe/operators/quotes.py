@@ -141,3 +141,20 @@ def expected_fills(probs: DataFrame) -> DataFrame:
         F.sum("e_exponential").alias("expected_exponential"),
         F.sum("e_linear").alias("expected_linear"),
     )
+
+
+def calibrated_expected_fills(steps: DataFrame, curves: DataFrame, offset_unit: float = 0.5, alpha: float = 0.8, beta: float = 0.5) -> DataFrame:
+    """Expected filled size per run and side under each symbol's fitted curve (``symbol, alpha, beta``).
+
+    Symbols without a curve get ``alpha`` and ``beta``. Quotes are counted per run, offset and size before they
+    meet the curves, so only a few rows per run are joined.
+    """
+    sides = quoted_sides(order_prices(steps, offset_unit)).groupBy("run_id", "symbol", "side", "d", "size").agg(F.count(F.lit(1)).alias("n"))
+    fitted = curves.select("symbol", F.col("alpha").alias("__alpha"), F.col("beta").alias("__beta"))
+    a, b = F.coalesce("__alpha", F.lit(alpha)), F.coalesce("__beta", F.lit(beta))
+    filled = F.least(a * F.exp(-b * F.lit(offset_unit) * F.col("d")), F.lit(1.0))
+    return sides.join(fitted, on="symbol", how="left").groupBy("run_id", "side").agg(
+        F.sum("n").alias("quotes"),
+        F.sum(F.col("n") * F.col("size")).alias("size_total"),
+        F.sum(F.lit(0.85) * filled * F.col("size") * F.col("n")).alias("expected_size"),
+    )

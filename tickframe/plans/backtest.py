@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -74,7 +75,49 @@ def strategy_evaluation_job(
     return paths
 
 
-RULES = ("fixed_spread", "avellaneda_stoikov", "inventory_skew")
+OFFSETS = ["bid_off", "ask_off", "size_idx"]
+
+
+def quote_rules(k: float) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """The baseline quoting rules by name; ``k`` is the order-arrival decay of Avellaneda-Stoikov."""
+    return {
+        "fixed_spread": quotes.fixed_spread_quotes,
+        "avellaneda_stoikov": lambda m: quotes.avellaneda_stoikov_quotes(m, k=k),
+        "inventory_skew": quotes.inventory_skew_quotes,
+    }
+
+
+def spread_over_rules(rows: DataFrame, rules: dict[str, Callable[[DataFrame], DataFrame]], keep: list[str]) -> DataFrame:
+    """One row per step and rule: the columns in ``keep``, ``rule`` and the rule's offsets and size index.
+
+    Each step carries one entry per rule and is then spread over them, so the ledger behind ``rows`` runs once.
+    """
+    for rule, quote in rules.items():
+        entry = F.struct(F.lit(rule).alias("rule"), *[F.col(c).cast("int").alias(c) for c in OFFSETS])
+        rows = quote(rows).withColumn(f"__{rule}", entry).drop(*OFFSETS, "bid", "ask", "reservation")
+    return rows.select(*keep, F.inline(F.array(*[f"__{rule}" for rule in rules])))
+
+
+def inventory_control_comparison(trace: DataFrame, fill_log: DataFrame, k: float = 1.0) -> DataFrame:
+    """How the logged policy and each quoting rule would shed the inventory held, per strategy and rule.
+
+    The shedding side is the ask of a long position and the bid of a short one. ``inventory_skew_reduce`` is the
+    inventory-skew rule with its sides exchanged, so that a long position tightens the ask.
+    """
+    rules = quote_rules(k) | {
+        "logged": lambda m: m.withColumns(dict(zip(OFFSETS, map(F.col, ["action_bid_off", "action_ask_off", "action_size_idx"])))),
+        "inventory_skew_reduce": lambda m: quotes.inventory_skew_quotes(m).withColumns({"bid_off": F.col("ask_off"), "ask_off": F.col("bid_off")}),
+    }
+    held = rebuild(trace, fill_log).marked.filter(F.col("q") != 0)
+    rows = spread_over_rules(held, rules, ["strategy", "q"])
+    long = F.col("q") > 0
+    shed, other = F.when(long, F.col("ask_off")).otherwise(F.col("bid_off")), F.when(long, F.col("bid_off")).otherwise(F.col("ask_off"))
+    size = F.lit(0.85 * 10) * (F.col("size_idx") + 1)
+    return rows.groupBy("strategy", "rule").agg(
+        F.count(F.lit(1)).alias("steps"),
+        F.avg((shed < other).cast("double")).alias("leaning_share"),
+        F.avg(size * (F.exp(-2.0 * shed) - F.exp(-2.0 * other))).alias("mean_shed"),
+    )
 
 
 def baseline_quote_scoring(
@@ -85,20 +128,9 @@ def baseline_quote_scoring(
     For every step each rule gives offsets and a size index; these are priced like a logged
     action and scored with the exponential and linear fill models.
     """
-    # The ledger is built once; each step then carries one entry per rule and is spread over them.
-    rows = rebuild(trace, fill_log).marked
-    scorers = {
-        "fixed_spread": quotes.fixed_spread_quotes,
-        "avellaneda_stoikov": lambda m: quotes.avellaneda_stoikov_quotes(m, k=k),
-        "inventory_skew": quotes.inventory_skew_quotes,
-    }
-    offsets = ["bid_off", "ask_off", "size_idx"]
-    for rule, quote in scorers.items():
-        entry = F.struct(F.lit(rule).alias("rule"), *[F.col(c).cast("int").alias(c) for c in offsets])
-        rows = quote(rows).withColumn(f"__{rule}", entry).drop(*offsets, "bid", "ask", "reservation")
     cols = ["run_id", "step", "symbol", "mid", "spread", "vol", "q"]
-    rules = rows.select(*cols, F.inline(F.array(*[f"__{rule}" for rule in scorers])))
-    cols += ["rule", *offsets]
+    rules = spread_over_rules(rebuild(trace, fill_log).marked, quote_rules(k), cols)
+    cols += ["rule", *OFFSETS]
     as_actions = rules.select(
         *cols,
         F.col("bid_off").alias("action_bid_off"),

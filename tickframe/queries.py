@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import session as sess
-from tickframe.operators import bars, episodes, fills, ledger, metrics, observations, quotes, sweeps, trajectories
+from tickframe.operators import (
+    attribution, bars, episodes, feed_quality, fills, ledger, metrics, observations, quotes, sweeps, trade_costs, trajectories,
+)
 from tickframe.operators.volatility import rolling_volatility
-from tickframe.plans import backtest, calibration, candles, episode_windows, replay, ticks, training
+from tickframe.plans import backtest, calibration, candles, episode_windows, feed, replay, ticks, training
 from tickframe.functions.time import micros_date
 from tickframe.schemas import TRAINING_LOG
 from tickframe.sources import book, klines, logs, trades
@@ -141,6 +143,31 @@ def candle_upsample_query(spark: SparkSession, root: str) -> DataFrame:
     return candles.candle_upsample(rows, 100.0)
 
 
+def replay_bars_100ms_query(spark: SparkSession, root: str) -> DataFrame:
+    """Store replay bars of 100 ms from densely recorded trades and books, and the trade days skipped for want of a book; return the bars."""
+    out = sess.scratch_path(spark, "replay_bars_100ms")
+    prints, snapshots = _t(spark, root, "dense_trades"), _t(spark, root, "dense_books")
+    replay.replay_bars_job(spark, prints, snapshots, out + "/bars", "100ms", need_sizes=True).write.parquet(out + "/skipped")
+    return replay.read_replay_bars(spark, out + "/bars")
+
+
+def unified_replay_feed_query(spark: SparkSession, root: str) -> DataFrame:
+    """Store equity steps, hourly crypto bars and candles as one feed of six-field ticks; return it."""
+    steps = ticks.build_tick_replay(_t(spark, root, "quote_ticks"), 1000, 0.01)
+    features = candles.candle_feature_rows(klines.kline_ingest(_t(spark, root, "kline_pages")))
+    return feed.unified_feed_job(spark, steps, _replay_bars(spark, root), features, sess.scratch_path(spark, "unified_replay_feed"))
+
+
+def feed_quality_report_query(spark: SparkSession, root: str) -> DataFrame:
+    """Damage, outliers and silence of the trade and book feeds per exchange, symbol and day."""
+    return feed_quality.feed_quality_report(_t(spark, root, "trade_prints"), _t(spark, root, "book_snapshots"))
+
+
+def trade_cost_analysis_query(spark: SparkSession, root: str) -> DataFrame:
+    """Quoted, effective and realised spread and price impact per exchange, symbol and hour."""
+    return trade_costs.trade_cost_analysis(_t(spark, root, "dense_trades"), _t(spark, root, "dense_books"))
+
+
 # Backtest ledger -----------------------------------------------------------------------
 
 
@@ -231,6 +258,23 @@ def state_features_query(spark: SparkSession, root: str) -> DataFrame:
     return observations.state_features(_bt(spark, root).marked, 100.0)
 
 
+def realistic_observations_query(spark: SparkSession, root: str) -> DataFrame:
+    """Observations in the realistic layout at every step."""
+    return observations.realistic_observations(_bt(spark, root).marked)
+
+
+def pnl_attribution_query(spark: SparkSession, root: str) -> DataFrame:
+    """Each episode's profit split into edge at the fills and gain or loss on inventory."""
+    steps = episodes.episode_split(_trace(spark, root))
+    return attribution.pnl_attribution(steps, ledger.attach_fills(_fill_log(spark, root), steps))
+
+
+def fill_markouts_query(spark: SparkSession, root: str) -> DataFrame:
+    """How the mid moved against fills 1 to 100 steps later, per strategy, symbol and side."""
+    steps = episodes.episode_split(_trace(spark, root))
+    return attribution.fill_markouts(steps, ledger.attach_fills(_fill_log(spark, root), steps))
+
+
 # Quotes and fills ----------------------------------------------------------------------
 
 
@@ -295,6 +339,17 @@ def fill_model_calibration_query(spark: SparkSession, root: str) -> DataFrame:
     return calibration.calibration_job(spark, _trace(spark, root), _fill_log(spark, root), out)
 
 
+def calibrated_expected_fills_query(spark: SparkSession, root: str) -> DataFrame:
+    """Expected filled size per run and side under each symbol's own fitted fill curve."""
+    curves = calibration.calibrate(spark, _trace(spark, root), _fill_log(spark, root))
+    return quotes.calibrated_expected_fills(_trace(spark, root).dropDuplicates(["run_id", "step"]), curves)
+
+
+def inventory_control_comparison_query(spark: SparkSession, root: str) -> DataFrame:
+    """How well the logged policy and each quoting rule would shed the inventory held."""
+    return backtest.inventory_control_comparison(_trace(spark, root), _fill_log(spark, root))
+
+
 def baseline_quote_scoring_query(spark: SparkSession, root: str) -> DataFrame:
     """The three baseline quoting rules scored on the same steps, per symbol and rule."""
     return backtest.baseline_quote_scoring(_trace(spark, root), _fill_log(spark, root))

@@ -149,6 +149,8 @@ POLICY_WEIGHTS = T.StructType([
 TABLES = {
     "trade_prints": TRADE_PRINTS,
     "book_snapshots": BOOK_SNAPSHOTS,
+    "dense_trades": TRADE_PRINTS,
+    "dense_books": BOOK_SNAPSHOTS,
     "kline_pages": KLINE_PAGES,
     "quote_ticks": QUOTE_TICKS,
     "step_trace": STEP_TRACE,
