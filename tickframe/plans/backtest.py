@@ -75,16 +75,14 @@ def strategy_evaluation_job(
     return paths
 
 
+RULES = ("fixed_spread", "avellaneda_stoikov", "inventory_skew")
 OFFSETS = ["bid_off", "ask_off", "size_idx"]
 
 
 def quote_rules(k: float) -> dict[str, Callable[[DataFrame], DataFrame]]:
     """The baseline quoting rules by name; ``k`` is the order-arrival decay of Avellaneda-Stoikov."""
-    return {
-        "fixed_spread": quotes.fixed_spread_quotes,
-        "avellaneda_stoikov": lambda m: quotes.avellaneda_stoikov_quotes(m, k=k),
-        "inventory_skew": quotes.inventory_skew_quotes,
-    }
+    avellaneda_stoikov = lambda marked: quotes.avellaneda_stoikov_quotes(marked, k=k)
+    return dict(zip(RULES, (quotes.fixed_spread_quotes, avellaneda_stoikov, quotes.inventory_skew_quotes)))
 
 
 def spread_over_rules(rows: DataFrame, rules: dict[str, Callable[[DataFrame], DataFrame]], keep: list[str]) -> DataFrame:
