@@ -150,6 +150,17 @@ def test_languages_of_held_out_text(spark):
     assert {r.lang_pred for r in languages.identify_languages(unlabelled).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_other_texts_of_a_language(spark):
+    rng = random.Random(6)
+    single = [words(rng, 30) for _ in range(20)]
+    # Every text that is copied also has copies with another ending, beyond the part that is used.
+    copied = [words(rng, 400) for _ in range(5)]
+    rows = [(t, "aa") for t in single] + [(t + end, "aa") for t in copied for end in ("", " x", " y") for _ in range(40)]
+    sample = languages.sample_by_language(spark.createDataFrame(rows, "text string, lang string"))
+    assert [lang for lang, _ in sample] == ["aa"]
+    assert sorted(sample[0][1].split("\n")[1:]) == sorted(single + [t[:1200] for t in copied])
+
+
 def test_suffix_automaton_knows_exactly_the_substrings():
     text = "abcbcabbacab"
     steps = languages.suffix_automaton([ord(c) for c in text])

@@ -37,17 +37,18 @@ _NEW_PHRASE = np.int32(1 << 30)
 
 
 def sample_by_language(docs: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> list[tuple[str, str]]:
-    """``(language, text)`` pairs, sorted: up to ``texts`` labelled rows per language, shared fairly.
+    """``(language, text)`` pairs, sorted: up to ``texts`` different labelled texts per language, shared fairly.
 
-    Rows are drawn by the hash of their text, so the same rows give the same sample. Of a text longer
-    than ``chars // texts`` times four, that many characters are used.
+    Texts are drawn by their hash, so the same rows give the same sample. Of a text longer than
+    ``chars // texts`` times four, that many characters are used; texts that agree in them count once.
     """
     text = F.substring("text", 1, max(1, 4 * chars // texts))
-    order = Window.partitionBy("lang").orderBy("draw", "text")
+    labelled = docs.where("lang IS NOT NULL AND length(text) > 0").select("lang", text.alias("text"), F.xxhash64(text).alias("draw"))
+    order = Window.partitionBy("lang").orderBy("draw")
+    # Only hashes are compared between all rows; the few texts drawn are fetched afterwards.
+    drawn = labelled.select("lang", "draw").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts)
     rows = (
-        docs.where("lang IS NOT NULL AND length(text) > 0")
-        .select("lang", text.alias("text"), F.xxhash64("text").alias("draw"))
-        .withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts)
+        labelled.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "n").agg(F.min("text").alias("text"))
         .orderBy("lang", "n").select("lang", "text").collect()
     )
     joined: dict[str, str] = {}
