@@ -2,7 +2,7 @@
 
 Five stages, each working on all that the one before it kept:
 
-1. language identification: documents in no known language (no text, or no letters) go
+1. language identification: documents in no language (no text, or no letters) go
 2. near-duplicates: one document of each group stays
 3. repeated passages: later copies of a shared passage are cut out
 4. benchmark decontamination: documents that contain a benchmark item go
@@ -28,9 +28,13 @@ from tickframe.llm.substrings import remove_repeats
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; a missing ``lang`` is filled in."""
-    judged = identify_languages(docs).where(F.col("lang_pred") != UNDETERMINED)
-    return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Documents with letters in their text; a missing ``lang`` is filled in where it can be told.
+
+    Without any labelled text to learn from no language can be told, and these documents stay as they are.
+    """
+    told = F.col("lang_pred") != UNDETERMINED
+    judged = identify_languages(docs).where(told | F.col("text").rlike(r"\p{L}"))
+    return judged.withColumn("lang", F.coalesce("lang", F.when(told, F.col("lang_pred")))).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

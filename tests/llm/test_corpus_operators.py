@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tickframe.llm import chat, fingerprints, languages, packing, sharding, simhash, substrings, urls, warc
 from tickframe.llm.components import connected_components
 from tickframe.llm.decontaminate import benchmark_leaks, drop_contaminated
@@ -150,6 +151,14 @@ def test_languages_of_held_out_text(spark):
     assert {r.lang_pred for r in languages.identify_languages(unlabelled).collect()} == {"und"}
 
 
+def test_documents_stay_when_no_language_can_be_learnt(spark, texts):
+    docs = documents(spark, texts + [(30, "12 34 !", "a")])
+    with_letters = Counter(d for d, t, _ in texts if d not in (8, 9, 10))
+    for lang in ("en", None):
+        kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(lang).cast("string")), "").collect()
+        assert Counter(r.doc_id for r in kept) == with_letters and {r.lang for r in kept} == {lang}
+
+
 def test_copies_do_not_crowd_out_other_texts_of_a_language(spark):
     rng = random.Random(6)
     single = [words(rng, 30) for _ in range(20)]
