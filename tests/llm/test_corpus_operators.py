@@ -102,6 +102,15 @@ def test_near_duplicates_on_odd_rows(spark, texts):
     assert sorted(i for i in ids if i) == [1, 2, 4, 5, 6, 8, 11, 12, 13] and ids.count(None) == 1
 
 
+def test_documents_that_share_an_id_are_judged_by_their_texts(spark):
+    rng = random.Random(8)
+    a, b, c = (words(rng, 200) for _ in range(3))
+    # Two unrelated texts and a copy of document 3 have the id 5; one of them comes twice.
+    rows = [(3, a, "a"), (5, a.upper(), "a"), (5, b, "a"), (5, b, "a"), (5, c, "a"), (6, c + " ", "a")]
+    kept = simhash.drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(3, a), (5, b), (5, c)])
+
+
 def test_repeated_passages_match_brute_force(spark, texts):
     split = {d: re.findall(r"[^\x20\x09-\x0D]+", t or "") for d, t, _ in texts if d}
     first = {}

@@ -228,10 +228,20 @@ def near_duplicates_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Rows without an id stay, since nothing tells them apart; of rows that share an id one stays.
+    Rows without an id stay, since nothing tells them apart. Rows that share an id are told apart by their
+    texts; of equal rows one stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words=shingle_words, distance=distance)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    named = docs.join(kept, "doc_id", "left_semi").withColumn("_copy", F.row_number().over(first)).where("_copy = 1").drop("_copy")
-    return named.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    limit_batches(docs.sparkSession)
+    text_key = F.xxhash64("text")
+    marked = docs.select("doc_id", text_key.alias("_text"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    prints = stored(marked, "fingerprints")
+    roots = connected_components(fingerprint_links(prints.select("fingerprint"), distance, to_smallest=True))
+    least = F.min(F.struct("doc_id", "_text")).alias("least")
+    firsts = (
+        prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(least)
+        .join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    )
+    kept = firsts.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("least").alias("least")).select("least.*")
+    same = Window.partitionBy("doc_id", "_text").orderBy("_text")
+    named = docs.withColumn("_text", text_key).join(kept, ["doc_id", "_text"], "left_semi").withColumn("_copy", F.row_number().over(same))
+    return named.where("_copy = 1").select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
