@@ -146,6 +146,15 @@ def test_benchmark_items_are_found_and_clean_documents_left(spark, texts):
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_shorter_than_a_shingle_are_found(spark):
+    rows = [(1, "So: two WORDS, and two words", "a"), (2, "words two", "a"), (3, "我喜欢读书。你呢？", "a"), (4, "a b c d", "a"), (5, "", "a"), (6, "a b c", "a")]
+    items = [(1, "Two words."), (2, "我喜欢读书"), (3, "a b c d"), (4, ""), (5, "?!"), (6, None), (7, "a b c d e")]
+    docs, benchmark = documents(spark, rows), spark.createDataFrame(items, "item_id bigint, text string")
+    found = sorted((r.doc_id, r.item_id, r.start, r.similarity) for r in benchmark_leaks(docs, benchmark).collect())
+    assert found == [(1, 1, 1, 1.0), (3, 2, 0, 1.0), (4, 3, 0, 1.0)]
+    assert sorted(r.doc_id for r in drop_contaminated(docs, benchmark).collect()) == [2, 5, 6]
+
+
 def test_languages_of_held_out_text(spark):
     rng = random.Random(3)
     sounds = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ung", "ein", "er"], "cc": ["eau", "oux", "ille", "que"]}

@@ -10,6 +10,8 @@ A window that reaches it shares at least one shingle with the item, at the same
 Only windows laid over such a shared shingle are fingerprinted; the rest of the corpus leaves after
 one scan and one join with the benchmark's shingles.
 
+Items shorter than a shingle are compared as a whole with all word sequences of their length.
+
 Everything is built from Spark SQL functions. Words are runs of letters and digits, lower-cased, so
 punctuation, case and line breaks do not hide a leak.
 """
@@ -27,12 +29,12 @@ SIMILARITY = 0.8
 RADIUS = 20
 
 
-def _shingles(text: Column) -> Column:
-    """Hashes of all ``SHINGLE_WORDS``-word shingles of a text, in order; none for shorter texts."""
+def _shingles(text: Column, length: int = SHINGLE_WORDS) -> Column:
+    """Hashes of all ``length``-word shingles of a text, in order; none for shorter texts."""
     spaced = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
     return let(F.split(spaced, " "), lambda words: F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(0))),
-        lambda _, i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)]),
+        F.slice(words, 1, F.greatest(F.size(words) - (length - 1), F.lit(0))),
+        lambda _, i: F.xxhash64(*[F.get(words, i + k) for k in range(length)]),
     ))
 
 
@@ -57,11 +59,28 @@ def _similarity(a: Column, b: Column) -> Column:
     return common / (F.size(a) + F.size(b) - common)
 
 
+def _short_leaks(texts: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """Every place of the items that are shorter than a shingle; None if the benchmark has no such item."""
+    by_length = lambda lengths: F.explode(F.array(*[F.struct(F.lit(n).alias("width"), _shingles(F.col("text"), n).alias("shingles")) for n in lengths]))
+    worded = benchmark.where("item_id IS NOT NULL").where(F.col("text").rlike(r"[\p{L}\p{N}]"))
+    # An item has exactly one shingle of its own length.
+    whole = worded.select("item_id", by_length(range(1, SHINGLE_WORDS)).alias("of")).where("size(of.shingles) = 1")
+    items = whole.select("item_id", "of.width", F.col("of.shingles")[0].alias("shingle")).distinct()
+    lengths = sorted(r["width"] for r in items.select("width").distinct().collect())
+    if not lengths:
+        return None
+    scanned = texts.select("doc_id", "text_key", by_length(lengths).alias("of")).select(
+        "doc_id", "text_key", "of.width", F.posexplode("of.shingles").alias("start", "shingle")
+    )
+    return scanned.join(items, ["width", "shingle"]).select("doc_id", "text_key", "item_id", F.lit(1.0).alias("similarity"), "start")
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, radius: int = RADIUS) -> DataFrame:
     """``doc_id, text_key, item_id, start, similarity``: each item found in each document, at its best place.
 
     ``start`` counts shingles (words) from 0. ``text_key`` is the XXH64 of the text, for rows that share
-    an id. Null texts, texts and items of fewer than five words, and rows without an id match nothing.
+    an id. Items of fewer than five words are found where all their words stand in order. Null texts, texts
+    without words, and rows without an id match nothing.
     Of equal places the first is given; repeated rows of either table give one row.
     """
     known = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", _shingles(F.col("text")).alias("item"))
@@ -93,8 +112,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
         F.col("similarity") >= similarity
     )
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back")))
+    leaks = found.join(verified, ["window_key", "width"]).select("doc_id", "text_key", "item_id", "similarity", "start")
+    short = _short_leaks(texts, benchmark)
     return (
-        found.join(verified, ["window_key", "width"]).groupBy("doc_id", "text_key", "item_id").agg(best.alias("best"))
+        (leaks if short is None else leaks.unionByName(short)).groupBy("doc_id", "text_key", "item_id").agg(best.alias("best"))
         .select("doc_id", "text_key", "item_id", (-F.col("best.back")).alias("start"), "best.similarity")
     )
 
