@@ -320,3 +320,73 @@ def test_url_rules(spark):
         assert (r.host, r.path, r.rule) == (host, path, rule) and r.verdict in ([verdict] if verdict else ["allow", "block"])
     assert found[200].verdict == "block" and found[201].verdict == "allow"
     assert urls.filter_urls(pages.limit(0)).count() == 0
+
+
+def test_regular_strings_do_not_collide(spark):
+    # Two texts whose words differ by one long regular string and its complement, on which polynomials modulo 2^64 agree.
+    regular = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    rest = " ".join(f"w{i}" for i in range(49))
+    rows = [(1, f"{regular} {rest}", "a"), (2, f"{regular.translate(str.maketrans('ab', 'ba'))} {rest}", "a"), (3, f"{regular}\t{rest}", "a")]
+    assert {r.doc_id: r.n_removed for r in substrings.remove_repeats(documents(spark, rows)).collect()} == {1: 0, 2: 0, 3: 50}
+
+
+def test_repeats_are_found_however_windows_are_dealt(spark, texts, monkeypatch):
+    line = words(random.Random(10), 9)
+    # A common line amid different words: its windows are spread over several buckets.
+    rows = texts + [(100 + i, f"{words(random.Random(i), 60)} {line} {words(random.Random(i % 20), 60)}", "a") for i in range(40)]
+    result = lambda: sorted((r.doc_id or 0, r.n_words, r.n_removed, r.text or "") for r in substrings.remove_repeats(documents(spark, rows)).collect())
+    expected = result()
+    monkeypatch.setattr(substrings, "BUCKET_WINDOWS", 50)
+    assert result() == expected and sum(r[2] for r in expected) > 1000
+
+
+@pytest.mark.parametrize("operator", [
+    substrings.remove_repeats, simhash.drop_near_duplicates, lambda docs: drop_contaminated(docs, docs.selectExpr("doc_id AS item_id", "text").where("doc_id = 2")),
+])
+def test_columns_with_any_name_pass_through(spark, texts, operator):
+    names = ["_id", "_key", "_text", "_copy", "_made_0", "_MADE_1"]
+    table = documents(spark, texts).withColumns({n: F.col("first") for n in names})
+    done = operator(table)
+    assert set(table.columns) <= set(done.columns) and {r["_id"] for r in done.collect()} == {"x"}
+
+
+def test_text_columns_are_ordered_by_their_whole_values(spark, tmp_path):
+    rows = [(i, "t", f"https://www.site{i % 8}.org") for i in range(800)]
+    table = documents(spark, rows).withColumns({n: F.lit(1) for n in ("_curve", "_tie", "_row", "_at", "_made_2")})
+    sharding.write_shards(table, str(tmp_path / "s"), ["source"], 8, neighbours="text")
+    shards = spark.read.parquet(str(tmp_path / "s")).groupBy("shard").agg(F.countDistinct("source").alias("n")).collect()
+    assert [r.n for r in shards] == [1] * 8
+
+
+def test_very_long_white_space_is_tokenised():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    read = lambda text: np.frombuffer(encoder.encode(text), "<u2").tolist()
+    for blank in (" ", "\n", " \n\n"):
+        short, long = (read(f"a <|endoftext|>{blank * n}b c") for n in (30_000, 1_500_000))
+        assert len(long) > len(short) and encoder.encoding.decode(long) == f"a <|endoftext|>{blank * 1_500_000}b c"
+        assert long[:9] == short[:9] and long[-3:] == short[-3:]
+
+
+def test_every_operator_takes_empty_tables(spark, texts, tmp_path):
+    empty = documents(spark, texts).limit(0)
+    assert substrings.remove_repeats(empty).isEmpty() and simhash.near_duplicate_groups(empty).isEmpty()
+    assert simhash.drop_near_duplicates(empty).isEmpty() and languages.identify_languages(empty).isEmpty()
+    sharding.write_shards(empty, str(tmp_path / "shards"), ["source", "n_chars"])
+    assert chat.format_conversations(spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")).isEmpty()
+
+
+def test_pipeline_from_end_to_end(spark, tmp_path):
+    rng = random.Random(15)
+    base = [words(rng, 200) for _ in range(12)]
+    shared, item = words(rng, 60), words(rng, 30)
+    rows = [(i, t, "a") for i, t in enumerate(base)]
+    rows += [(20, base[0] + " w1", "b"), (21, f"{words(rng, 80)} {shared}", "b"), (22, f"{shared} {words(rng, 80)}", "b"), (23, f"{words(rng, 80)} {item}", "b")]
+    rows += [(24, None, "a"), (25, "12 34 !", "a")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    # A near copy, the benchmark leak and the rows without letters go; the repeated passage stays once.
+    assert {p.doc_id for p in pieces} == {*range(12), 21, 22}
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    read = {d: encoder.encoding.decode(sum((list(p.ids) for p in sorted(pieces, key=lambda p: p.start) if p.doc_id == d), [])[:-1]) for d in (0, 21, 22)}
+    assert read == {0: base[0], 21: rows[13][1], 22: rows[14][1].removeprefix(shared + " ")}

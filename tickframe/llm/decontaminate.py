@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.expressions import let
+from tickframe.llm.expressions import let, unused_names
 from tickframe.llm.storage import read_corpus_table, stored
 
 SHINGLE_WORDS = 5
@@ -122,8 +122,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item; rows without an id or text stay."""
-    leaks = benchmark_leaks(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(leaks, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left_anti")
+    id_name, key_name = unused_names(docs, 2)
+    leaks = benchmark_leaks(docs, benchmark).select(F.col("doc_id").alias(id_name), F.col("text_key").alias(key_name)).distinct()
+    return docs.join(leaks, (docs["doc_id"] == F.col(id_name)) & (F.xxhash64(docs["text"]) == F.col(key_name)), "left_anti")
 
 
 def benchmark_leaks_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 # Counts in one shard, about.
 SHARD_ROWS = 200_000
+# Sizes of languages are sent to every worker up to this many rows.
+BROADCAST_LANGUAGES = 100_000
 # Cells of a shard's matrix worked on at a time.
 _CELLS = 2_000_000
 
@@ -171,7 +173,9 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     # Each language's kept terms are dealt out in as many shards as its counts need.
     by_lang = kept.groupBy("lang").agg(F.sum("n").alias("words"), F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias("shards"))
     terms = kept.select("lang", "term").distinct().groupBy("lang").agg(F.count("*").alias("kept"))
-    langs = by_lang.join(terms, "lang")
+    langs = stored(by_lang.join(terms, "lang"), "languages")
+    if langs.count() <= BROADCAST_LANGUAGES:  # otherwise a shuffle join, in which adaptive execution splits large languages
+        langs = F.broadcast(langs)
     sizes = (
         counts.where("term IS NULL").select("lang", "source")
         .join(kept.groupBy("lang", "source").agg(F.sum("n").alias("n")), ["lang", "source"], "left").join(langs, "lang", "left")
@@ -179,7 +183,7 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
                 *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n", "kept", "words")))
     )
     none = F.lit(None).cast("bigint")
-    dealt = kept.join(by_lang.select("lang", "shards"), "lang").select(
+    dealt = kept.join(langs, "lang").select(
         "lang", F.pmod(F.xxhash64("term"), "shards").cast("int").alias("shard"), "source", "term", "n", none.alias("kept"), none.alias("words")
     )
     parts = dealt.unionByName(sizes).groupBy("lang", "shard").applyInArrow(lambda table: _diverge(table, top_terms), _PARTS)

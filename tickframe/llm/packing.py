@@ -20,7 +20,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from math import ceil
 
 import numpy as np
@@ -29,12 +29,15 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tickframe.llm.storage import limit_batches, read_corpus_table, stored
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# The same vocabulary for the slower tokenizer, which takes white space of any length.
+FULL_VOCABULARY = "byte_bpe_50k.json"
 # The pattern that splits text before byte-pair merging; it belongs to the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Queue starts are sent to every worker up to this many rows (two dozen megabytes), and joined by a shuffle beyond.
@@ -42,6 +45,8 @@ BROADCAST_ROWS = 500_000
 # Words whose ids a worker remembers.
 _CACHED_WORDS = 150_000
 _MIXED_SPACE = re.compile(r"\s |\s\s")
+# The fast tokenizer's pattern matcher runs out of stack on white space of a million characters.
+_LONG_SPACE = re.compile(r"\s{100000}")
 
 
 class WordEncoder(dict):
@@ -51,9 +56,18 @@ class WordEncoder(dict):
         super().__init__()
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.folder = os.path.dirname(path)
         self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def thorough(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_file(os.path.join(self.folder, FULL_VOCABULARY))
+        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        return tokenizer
+
     def _ids(self, text: str) -> bytes:
+        if len(text) >= 100_000 and _LONG_SPACE.search(text):
+            return np.array(self.thorough.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
         return np.array(self.encoding.encode_ordinary(text), "<u2").tobytes()
 
     def __missing__(self, word: str) -> bytes:

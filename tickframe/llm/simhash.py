@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.components import connected_components
+from tickframe.llm.expressions import unused_names
 from tickframe.llm.storage import limit_batches, read_corpus_table, stored
 
 SHINGLE_WORDS = 4
@@ -233,15 +234,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, di
     """
     limit_batches(docs.sparkSession)
     text_key = F.xxhash64("text")
-    marked = docs.select("doc_id", text_key.alias("_text"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    key_name, copy_name = unused_names(docs, 2)
+    marked = docs.select("doc_id", text_key.alias(key_name), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     prints = stored(marked, "fingerprints")
     roots = connected_components(fingerprint_links(prints.select("fingerprint"), distance, to_smallest=True))
-    least = F.min(F.struct("doc_id", "_text")).alias("least")
+    least = F.min(F.struct("doc_id", key_name)).alias("least")
     firsts = (
         prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(least)
         .join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     )
     kept = firsts.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("least").alias("least")).select("least.*")
-    same = Window.partitionBy("doc_id", "_text").orderBy("_text")
-    named = docs.withColumn("_text", text_key).join(kept, ["doc_id", "_text"], "left_semi").withColumn("_copy", F.row_number().over(same))
-    return named.where("_copy = 1").select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    same = Window.partitionBy("doc_id", key_name).orderBy(key_name)
+    named = docs.withColumn(key_name, text_key).join(kept, ["doc_id", key_name], "left_semi").withColumn(copy_name, F.row_number().over(same))
+    return named.where(F.col(copy_name) == 1).select(docs.columns).unionByName(docs.where("doc_id IS NULL"))

@@ -1,19 +1,23 @@
 """Removal of repeated passages: Rabin-Karp hashes of every fixed-length word window.
 
-A window is ``window_words`` consecutive words of one document. Every window of every text is
-hashed with one rolling polynomial over the bytes, and the hashes are counted in Spark: a window
-that also starts in a document with a smaller id is a repeat, and all words it covers go. Windows
-that overlap merge into maximal intervals, so a long shared passage is one cut.
+A window is ``window_words`` consecutive words of one document. Every window of every text is hashed
+with rolling polynomials over its words, and equal hashes are brought together: a window that also starts
+in a document with a smaller id is a repeat, and all words it covers go. Windows that overlap merge into
+maximal intervals, so a long shared passage is one cut.
 
-What keeps the shuffle small:
+The polynomials are taken modulo three primes below 2^31, over 128-bit digests of the words. Different
+windows thus differ in their 93 bits but for one pair in 10^28, even if texts are regular strings.
+
+What keeps shuffle and memory small:
 
 * Windows travel packed. Neighbouring windows mostly share their smallest short gram, so they are
-  routed by that gram and leave as runs: one document reference for the run and eight bytes a window.
+  routed by that gram and leave as runs: one document reference for the run and twelve bytes a window.
 * Each block of texts is compared with itself first. Only the smallest document of a block has to
   ask the rest of the corpus; the other copies are already known to be repeats. A passage that
   occurs in a third of all documents thus leaves each block once.
-
-Equality of windows is equality of 64-bit hashes.
+* A first pass counts the windows of each range of grams in Spark. From these counts the windows are dealt
+  into buckets of about ``BUCKET_WINDOWS``, whatever the size of the corpus; windows around a very
+  common gram are spread over several buckets by their own hashes.
 """
 
 from __future__ import annotations
@@ -23,9 +27,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.expressions import unused_names
 from tickframe.llm.storage import limit_batches, read_corpus_table
 
 WINDOW_WORDS = 50
@@ -35,46 +41,68 @@ ROUTING_WORDS = 8
 BLOCK_BYTES = 2_000_000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
-_BASE = 0x9E3779B97F4A7C15
-_BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-_PACKED = "bucket int, doc binary, text binary, start binary, size binary, hashes binary"
+# Bases of the polynomials, and the largest primes below 2^31 as their moduli.
+_POLYNOMIALS = ((1_103_515_245, 2147483647), (1_664_525_013, 2147483629), (1_812_433_253, 2147483587))
+# Grams are counted in so many ranges, and windows dealt into buckets of about this size.
+GRAM_RANGES = 1 << 16
+BUCKET_WINDOWS = 1_000_000
+_CACHED_WORDS = 200_000
+_PACKED = "bucket int, doc binary, text binary, start binary, size binary, hashes binary, checks binary"
 _SPANS = "doc_id bigint, text_key bigint, first int, last int"
 
 
-def _mixed(h: np.ndarray) -> np.ndarray:
-    """Spread a polynomial hash over all bits."""
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(32))
+class _Digests(dict):
+    """128-bit digests of words, remembered by word."""
+
+    def __missing__(self, word: bytes) -> bytes:
+        digest = self[word] = xxhash.xxh3_128_digest(word)
+        return digest
+
+
+_digests = _Digests()
+
+
+def _powers(base: int, modulus: int, n: int) -> np.ndarray:
+    """``base ** i % modulus`` for i below ``n``."""
+    out = np.ones(n, np.uint64)
+    done = 1
+    while done < n:
+        out[done : 2 * done] = out[: min(done, n - done)] * np.uint64(pow(base, done, modulus)) % np.uint64(modulus)
+        done *= 2
+    return out
 
 
 class RollingHash:
     """Hashes of word ranges of one block of texts, each in constant time."""
 
     def __init__(self, texts: list[bytes]):
-        data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
-        blank = (data == 32) | ((data >= 9) & (data <= 13))
-        before = np.concatenate(([True], blank[:-1]))
-        self.offsets = np.flatnonzero(~blank & before)
-        keep = ~(blank & before)  # runs of white space count as one space
-        kept = np.where(blank, np.uint8(32), data)[keep]
-        place = np.cumsum(keep) - 1
-        self.starts = place[self.offsets]
-        self.ends = place[np.flatnonzero(blank & ~before)]
-        powers = np.full(len(kept), _BASE, np.uint64)
-        inverse = np.full(len(kept), pow(_BASE, -1, 1 << 64), np.uint64)
-        if len(kept):
-            powers[0] = inverse[0] = 1
-        self.inverse = np.cumprod(inverse)
-        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[kept] * np.cumprod(powers))))
-        lengths = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
+        split = [t.split() for t in texts]  # at ASCII white space
         #: Index of the first word of each text, and the number of words at the end.
-        self.first = np.searchsorted(self.offsets, np.concatenate(([0], np.cumsum(lengths))))
+        self.first = np.concatenate(([0], np.cumsum([len(words) for words in split], dtype=np.int64)))
+        if len(_digests) > _CACHED_WORDS:
+            _digests.clear()
+        digests = np.frombuffer(b"".join([_digests[w] for words in split for w in words]), "<u8").reshape(-1, 2)
+        low, high = digests[:, 0], digests[:, 1]
+        self.values = low >> np.uint64(22), high >> np.uint64(22), low ^ (high << np.uint64(42))
+
+    def _polynomial(self, number: int, words: int) -> np.ndarray:
+        """One polynomial's value, below 2^31, of ``words`` words from each word on."""
+        base, modulus = _POLYNOMIALS[number]
+        value, m = self.values[number], np.uint64(modulus)
+        n = max(0, len(value) - words + 1)
+        # Below 2^31 each, so fewer than 2^33 of them add up without a remainder being taken.
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(value % m * _powers(base, modulus, len(value)) % m, dtype=np.uint64)))
+        return (sums[words : words + n] - sums[:n]) % m * _powers(pow(base, -1, modulus), modulus, n) % m
 
     def windows(self, words: int) -> np.ndarray:
-        """Hash of ``words`` words from each word on, across the borders of texts too."""
-        n = max(0, len(self.starts) - words + 1)
-        start, end = self.starts[:n], self.ends[words - 1 : words - 1 + n]
-        return _mixed((self.sums[end] - self.sums[start]) * self.inverse[start])
+        """Hash of ``words`` words from each word on, across the borders of texts too: two polynomials, spread over 64 bits."""
+        h = self._polynomial(0, words) << np.uint64(31) | self._polynomial(1, words)
+        h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return h ^ (h >> np.uint64(32))
+
+    def checks(self, words: int) -> np.ndarray:
+        """The third polynomial of the same windows."""
+        return self._polynomial(2, words).astype(np.uint32)
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -87,11 +115,13 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return x
 
 
-def _least(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """For each element the smallest document among those with the same hash."""
-    order = np.argsort(hashes, kind="stable")
-    sorted_hashes = hashes[order]
-    heads = np.flatnonzero(np.concatenate(([True], sorted_hashes[1:] != sorted_hashes[:-1])))
+def _least(hashes: np.ndarray, checks: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each element the smallest document among those with the same hash and check."""
+    order = np.argsort(hashes)
+    same = hashes[order][1:] == hashes[order][:-1]
+    if (same & (checks[order][1:] != checks[order][:-1])).any():  # different windows with one hash
+        order = np.lexsort((checks, hashes))
+    heads = _runs(hashes[order], checks[order])
     out = np.empty_like(docs)
     out[order] = np.repeat(np.minimum.reduceat(docs[order], heads), np.diff(np.append(heads, len(docs))))
     return out
@@ -105,72 +135,98 @@ def _runs(*same: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], cut)))
 
 
-def _packed(docs: np.ndarray, keys: np.ndarray, texts: list[bytes], window: int, buckets: int, turn: int) -> Iterator[tuple]:
-    """The packed rows of one block of texts."""
-    hashed = RollingHash(texts)
-    counts = np.diff(hashed.first)
-    per_text = np.maximum(0, counts - window + 1)
-    total = int(per_text.sum())
-    if not total:
-        return
-    text = np.repeat(np.arange(len(texts)), per_text)
-    position = np.arange(total) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-    at = hashed.first[text] + position
-    hashes = hashed.windows(window)[at]
-    gram = min(ROUTING_WORDS, window)
-    route = (_sliding_min(hashed.windows(gram), window - gram + 1)[at] % np.uint64(buckets)).astype(np.int32)
-    doc = docs[text]
-
-    def rows(chosen: np.ndarray, where: np.ndarray, with_hashes: bool) -> Iterator[tuple]:
-        if not len(chosen):
+class Block:
+    """All windows of one block of texts, and which of them no smaller document of the block has."""
+
+    def __init__(self, docs: np.ndarray, texts: list[bytes], window: int):
+        hashed = RollingHash(texts)
+        per_text = np.maximum(0, np.diff(hashed.first) - window + 1)
+        total = int(per_text.sum())
+        self.text = np.repeat(np.arange(len(texts), dtype=np.int32), per_text)
+        self.position = np.arange(total) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+        self.asking = self.repeats = np.empty(0, np.int64)
+        if not total:
             return
-        heads = _runs(where, text[chosen], at[chosen] - np.arange(len(chosen)))
-        size = np.diff(np.append(heads, len(chosen))).astype(np.int32)
-        run_text, run_start = text[chosen][heads], position[chosen][heads].astype(np.int32)
-        run_where = where[heads]
-        groups = np.append(_runs(run_where), len(heads))
-        edges = np.append(heads, len(chosen))
-        for a, b in zip(groups, groups[1:]):
-            yield (
-                int(run_where[a]), docs[run_text[a:b]].tobytes(), keys[run_text[a:b]].tobytes(), run_start[a:b].tobytes(),
-                size[a:b].tobytes(), hashes[chosen[edges[a] : edges[b]]].tobytes() if with_hashes else None,
-            )
-
-    known = doc > _least(hashes, doc)
-    repeats, asking = np.flatnonzero(known), np.flatnonzero(~known)
-    yield from rows(repeats, np.full(len(repeats), turn % buckets, np.int32), False)
-    asking = asking[np.argsort(route[asking], kind="stable")]
-    yield from rows(asking, route[asking], True)
-
-
-def _pack(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Windows of ``doc_id, text_key, text`` rows, packed by block and bucket."""
-    schema = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in ("doc", "text", "start", "size", "hashes"))])
-    turn = 0
+        self.at = hashed.first[self.text] + self.position
+        self.hashes, self.checks = hashed.windows(window)[self.at], hashed.checks(window)[self.at]
+        gram = min(ROUTING_WORDS, window)
+        self.range = (_sliding_min(hashed.windows(gram), window - gram + 1)[self.at] % np.uint64(GRAM_RANGES)).astype(np.int64)
+        doc = docs[self.text]
+        known = doc > _least(self.hashes, self.checks, doc)
+        self.asking, self.repeats = np.flatnonzero(~known), np.flatnonzero(known)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[np.ndarray, np.ndarray, Block]]:
+    """Documents, text keys and windows of ``doc_id, text_key, text`` rows, block by block."""
     docs: list[int] = []
     keys: list[int] = []
     texts: list[bytes] = []
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        nonlocal turn
-        turn += 1
-        found = list(_packed(np.array(docs, np.int64), np.array(keys, np.int64), texts, window, buckets, turn))
-        docs.clear(), keys.clear(), texts.clear()
-        for i in range(0, len(found), 256):
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found[i : i + 256]), schema.types)], schema=schema)
-
     held = 0
     for batch in batches:
         pa.default_memory_pool().release_unused()
-        for doc, key, text in zip(*(batch.column(i) for i in range(3))):
-            data = text.as_py().encode("utf-8", "surrogatepass")
-            docs.append(doc.as_py()), keys.append(key.as_py()), texts.append(data)
-            held += len(data)
+        for doc, key, text in zip(batch.column(0), batch.column(1), batch.column(2).cast(pa.binary())):
+            docs.append(doc.as_py()), keys.append(key.as_py()), texts.append(text.as_py())
+            held += len(texts[-1])
             if held >= BLOCK_BYTES:
-                yield from flush()
+                ids = np.array(docs, np.int64)
+                yield ids, np.array(keys, np.int64), Block(ids, texts, window)
+                docs.clear(), keys.clear(), texts.clear()
                 held = 0
     if texts:
-        yield from flush()
+        ids = np.array(docs, np.int64)
+        yield ids, np.array(keys, np.int64), Block(ids, texts, window)
+
+
+def _count_ranges(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Number of windows to be sent for each range of grams."""
+    total = np.zeros(GRAM_RANGES, np.int64)
+    for _, _, block in _blocks(batches, window):
+        if len(block.asking):
+            total += np.bincount(block.range[block.asking], minlength=GRAM_RANGES)
+    held = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(total[held])], names=["gram_range", "windows"])
+
+
+class Dealing:
+    """Which bucket a window goes to, given the number of windows in each range of grams."""
+
+    def __init__(self, windows: np.ndarray):
+        self.first = (np.cumsum(windows) - windows) // BUCKET_WINDOWS
+        self.spread = np.maximum(1, -(-windows // BUCKET_WINDOWS))
+        self.buckets = int((self.first + self.spread).max())
+
+    def bucket(self, gram_range: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return (self.first[gram_range] + (hashes % self.spread[gram_range].astype(np.uint64)).astype(np.int64)).astype(np.int32)
+
+
+def _pack(batches: Iterator[pa.RecordBatch], window: int, dealing: Dealing) -> Iterator[pa.RecordBatch]:
+    """The windows of all blocks, packed by block and bucket; known repeats go without hashes."""
+    schema = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in ("doc", "text", "start", "size", "hashes", "checks"))])
+    for turn, (docs, keys, block) in enumerate(_blocks(batches, window)):
+
+        def rows(chosen: np.ndarray, where: np.ndarray, with_hashes: bool) -> Iterator[tuple]:
+            if not len(chosen):
+                return
+            heads = _runs(where, block.text[chosen], block.at[chosen] - np.arange(len(chosen)))
+            edges = np.append(heads, len(chosen))
+            size = np.diff(edges).astype(np.int32)
+            run_text, run_start = block.text[chosen][heads], block.position[chosen][heads].astype(np.int32)
+            run_where = where[heads]
+            groups = np.append(_runs(run_where), len(heads))
+            for a, b in zip(groups, groups[1:]):
+                here = chosen[edges[a] : edges[b]]
+                yield (
+                    int(run_where[a]), docs[run_text[a:b]].tobytes(), keys[run_text[a:b]].tobytes(), run_start[a:b].tobytes(), size[a:b].tobytes(),
+                    *((block.hashes[here].tobytes(), block.checks[here].tobytes()) if with_hashes else (None, None)),
+                )
+
+        found = list(rows(block.repeats, np.full(len(block.repeats), turn % dealing.buckets, np.int32), False))
+        if len(block.asking):
+            where = dealing.bucket(block.range[block.asking], block.hashes[block.asking])
+            order = np.argsort(where, kind="stable")
+            found += rows(block.asking[order], where[order], True)
+        for i in range(0, len(found), 256):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found[i : i + 256]), schema.types)], schema=schema)
 
 
 def _count(table: pa.Table, window: int) -> pa.Table:
@@ -185,7 +241,7 @@ def _count(table: pa.Table, window: int) -> pa.Table:
     parts = [[column(n, k, known) for n, k in (("doc", "<i8"), ("text", "<i8"), ("start", "<i4"), ("size", "<i4"))]]
     if len(doc):
         of = np.repeat(np.arange(len(doc)), size)
-        hits = np.flatnonzero(doc[of] > _least(column("hashes", "<u8", asking), doc[of]))
+        hits = np.flatnonzero(doc[of] > _least(column("hashes", "<u8", asking), column("checks", "<u4", asking), doc[of]))
         if len(hits):
             run = of[hits]
             heads = _runs(run, hits - np.arange(len(hits)))
@@ -198,20 +254,22 @@ def _count(table: pa.Table, window: int) -> pa.Table:
     })
 
 
-def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS, buckets: int | None = None) -> DataFrame:
+def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Word intervals ``first`` to ``last`` (from 0, both included) that repeat a smaller document's words.
 
     ``docs`` has ``doc_id`` and ``text``; ``text_key`` in the result is the XXH64 of the text, for rows
-    that share an id. Intervals of one text may touch or overlap. ``buckets`` sets how finely the windows
-    are spread (the session's shuffle partitions if not given); one bucket must fit in a worker's memory.
+    that share an id. Intervals of one text may touch or overlap.
     """
-    spark = docs.sparkSession
-    limit_batches(spark)
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit_batches(docs.sparkSession)
     rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text"
     )
-    packed = rows.mapInArrow(lambda batches: _pack(batches, window_words, buckets), _PACKED)
+    counted = rows.mapInArrow(lambda batches: _count_ranges(batches, window_words), "gram_range int, windows bigint")
+    windows = np.zeros(GRAM_RANGES, np.int64)
+    for gram_range, n in counted.groupBy("gram_range").agg(F.sum("windows")).collect():
+        windows[gram_range] = n
+    dealing = Dealing(windows)
+    packed = rows.mapInArrow(lambda batches: _pack(batches, window_words, dealing), _PACKED)
     return packed.groupBy("bucket").applyInArrow(lambda table: _count(table, window_words), _SPANS)
 
 
@@ -250,14 +308,15 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
             [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()))], ["text", "n_words", "n_removed"]
         )
 
+    id_name, key_name, spans_name, cut_name = unused_names(docs, 4)
     spans = (
         repeated_spans(docs, window_words)
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-        .agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
+        .groupBy(F.col("doc_id").alias(id_name), F.col("text_key").alias(key_name))
+        .agg(F.collect_list(F.struct("first", "last")).alias(spans_name))
     )
-    joined = docs.join(spans, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
-    done = joined.withColumn("_cut", cut("text", "_spans")).drop("_id", "_key", "_spans")
-    return done.withColumns({c: F.col(f"_cut.{c}") for c in ("text", "n_words", "n_removed")}).drop("_cut")
+    joined = docs.join(spans, (docs["doc_id"] == F.col(id_name)) & (F.xxhash64(docs["text"]) == F.col(key_name)), "left")
+    done = joined.withColumn(cut_name, cut("text", spans_name)).drop(id_name, key_name, spans_name)
+    return done.withColumns({c: F.col(f"{cut_name}.{c}") for c in ("text", "n_words", "n_removed")}).drop(cut_name)
 
 
 def _py(x: pa.Scalar):
