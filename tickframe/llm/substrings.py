@@ -5,13 +5,13 @@ with rolling polynomials over its words, and equal hashes are brought together:
 in a document with a smaller id is a repeat, and all words it covers go. Windows that overlap merge into
 maximal intervals, so a long shared passage is one cut.
 
-The polynomials are taken modulo three primes below 2^31, over 128-bit digests of the words. Different
-windows thus differ in their 93 bits but for one pair in 10^28, even if texts are regular strings.
+The polynomials are taken modulo three primes below 2^31, over 128-bit digests of the words, and 86 bits of
+them are compared. Different windows agree in all 86 with a chance of one in 10^25, however regular their texts.
 
 What keeps shuffle and memory small:
 
 * Windows travel packed. Neighbouring windows mostly share their smallest short gram, so they are
-  routed by that gram and leave as runs: one document reference for the run and twelve bytes a window.
+  routed by that gram and leave as runs: one document reference for the run and eleven bytes a window.
 * Each block of texts is compared with itself first. Only the smallest document of a block has to
   ask the rest of the corpus; the other copies are already known to be repeats. A passage that
   occurs in a third of all documents thus leaves each block once.
@@ -101,8 +101,8 @@ class RollingHash:
         return h ^ (h >> np.uint64(32))
 
     def checks(self, words: int) -> np.ndarray:
-        """The third polynomial of the same windows."""
-        return self._polynomial(2, words).astype(np.uint32)
+        """The low 24 bits of the third polynomial of the same windows."""
+        return (self._polynomial(2, words) & np.uint64(0xFFFFFF)).astype("<u4")
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -135,25 +135,38 @@ def _runs(*same: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], cut)))
 
 
+def _to_three_bytes(checks: np.ndarray) -> bytes:
+    return checks.view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
+
+
+def _from_three_bytes(data: np.ndarray) -> np.ndarray:
+    padded = np.zeros((len(data) // 3, 4), np.uint8)
+    padded[:, :3] = data.reshape(-1, 3)
+    return padded.view("<u4").ravel()
+
+
 class Block:
-    """All windows of one block of texts, and which of them no smaller document of the block has."""
+    """All windows of one block of texts, with the range of grams that each belongs to."""
 
-    def __init__(self, docs: np.ndarray, texts: list[bytes], window: int):
-        hashed = RollingHash(texts)
-        per_text = np.maximum(0, np.diff(hashed.first) - window + 1)
+    def __init__(self, texts: list[bytes], window: int):
+        self.window, self.hashed = window, RollingHash(texts)
+        per_text = np.maximum(0, np.diff(self.hashed.first) - window + 1)
         total = int(per_text.sum())
         self.text = np.repeat(np.arange(len(texts), dtype=np.int32), per_text)
         self.position = np.arange(total) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-        self.asking = self.repeats = np.empty(0, np.int64)
-        if not total:
-            return
-        self.at = hashed.first[self.text] + self.position
-        self.hashes, self.checks = hashed.windows(window)[self.at], hashed.checks(window)[self.at]
+        self.at = self.hashed.first[self.text] + self.position
         gram = min(ROUTING_WORDS, window)
-        self.range = (_sliding_min(hashed.windows(gram), window - gram + 1)[self.at] % np.uint64(GRAM_RANGES)).astype(np.int64)
+        least = _sliding_min(self.hashed.windows(gram), window - gram + 1) if total else np.empty(0, np.uint64)
+        self.range = (least[self.at] % np.uint64(GRAM_RANGES)).astype(np.int64)
+
+    def compare(self, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Windows that no smaller document of the block has, and the others, which are known repeats."""
+        if not len(self.at):
+            return self.at, self.at
+        self.hashes, self.checks = self.hashed.windows(self.window)[self.at], self.hashed.checks(self.window)[self.at]
         doc = docs[self.text]
         known = doc > _least(self.hashes, self.checks, doc)
-        self.asking, self.repeats = np.flatnonzero(~known), np.flatnonzero(known)
+        return np.flatnonzero(~known), np.flatnonzero(known)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[np.ndarray, np.ndarray, Block]]:
@@ -168,21 +181,18 @@ def _blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[np
             docs.append(doc.as_py()), keys.append(key.as_py()), texts.append(text.as_py())
             held += len(texts[-1])
             if held >= BLOCK_BYTES:
-                ids = np.array(docs, np.int64)
-                yield ids, np.array(keys, np.int64), Block(ids, texts, window)
+                yield np.array(docs, np.int64), np.array(keys, np.int64), Block(texts, window)
                 docs.clear(), keys.clear(), texts.clear()
                 held = 0
     if texts:
-        ids = np.array(docs, np.int64)
-        yield ids, np.array(keys, np.int64), Block(ids, texts, window)
+        yield np.array(docs, np.int64), np.array(keys, np.int64), Block(texts, window)
 
 
 def _count_ranges(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Number of windows to be sent for each range of grams."""
+    """Number of windows in each range of grams."""
     total = np.zeros(GRAM_RANGES, np.int64)
     for _, _, block in _blocks(batches, window):
-        if len(block.asking):
-            total += np.bincount(block.range[block.asking], minlength=GRAM_RANGES)
+        total += np.bincount(block.range, minlength=GRAM_RANGES)
     held = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(total[held])], names=["gram_range", "windows"])
 
@@ -217,14 +227,15 @@ def _pack(batches: Iterator[pa.RecordBatch], window: int, dealing: Dealing) -> I
                 here = chosen[edges[a] : edges[b]]
                 yield (
                     int(run_where[a]), docs[run_text[a:b]].tobytes(), keys[run_text[a:b]].tobytes(), run_start[a:b].tobytes(), size[a:b].tobytes(),
-                    *((block.hashes[here].tobytes(), block.checks[here].tobytes()) if with_hashes else (None, None)),
+                    *((block.hashes[here].tobytes(), _to_three_bytes(block.checks[here])) if with_hashes else (None, None)),
                 )
 
-        found = list(rows(block.repeats, np.full(len(block.repeats), turn % dealing.buckets, np.int32), False))
-        if len(block.asking):
-            where = dealing.bucket(block.range[block.asking], block.hashes[block.asking])
+        asking, repeats = block.compare(docs)
+        found = list(rows(repeats, np.full(len(repeats), turn % dealing.buckets, np.int32), False))
+        if len(asking):
+            where = dealing.bucket(block.range[asking], block.hashes[asking])
             order = np.argsort(where, kind="stable")
-            found += rows(block.asking[order], where[order], True)
+            found += rows(asking[order], where[order], True)
         for i in range(0, len(found), 256):
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found[i : i + 256]), schema.types)], schema=schema)
 
@@ -241,7 +252,7 @@ def _count(table: pa.Table, window: int) -> pa.Table:
     parts = [[column(n, k, known) for n, k in (("doc", "<i8"), ("text", "<i8"), ("start", "<i4"), ("size", "<i4"))]]
     if len(doc):
         of = np.repeat(np.arange(len(doc)), size)
-        hits = np.flatnonzero(doc[of] > _least(column("hashes", "<u8", asking), column("checks", "<u4", asking), doc[of]))
+        hits = np.flatnonzero(doc[of] > _least(column("hashes", "<u8", asking), _from_three_bytes(column("checks", "u1", asking)), doc[of]))
         if len(hits):
             run = of[hits]
             heads = _runs(run, hits - np.arange(len(hits)))
