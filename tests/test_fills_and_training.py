@@ -1,6 +1,7 @@
 """Fill curves, quote rules, sweeps, early stopping and trajectory preparation."""
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -87,6 +88,28 @@ def test_gae_examples(spark):
     assert [x.advantage for x in b] == pytest.approx([440.5, 1000.0])
 
 
+def test_advantages_of_long_buffers_equal_the_plain_loop(spark):
+    rng = random.Random(31)
+    rows, expected = [], {}
+    for update, n in enumerate((1, 2, 5, 64, 65, 700)):
+        reward = [rng.choice([rng.uniform(-3, 3), rng.uniform(-2500, 2500)]) for _ in range(n)]
+        value, done = [rng.uniform(-5, 5) for _ in range(n)], [rng.random() < 0.1 for _ in range(n)]
+        running = 0.0
+        for t in reversed(range(n)):
+            live = 0.0 if done[t] else 1.0
+            delta = reward[t] + 0.99 * (value[t + 1] if t + 1 < n else 0.5) * live - value[t]
+            running = min(max(delta + 0.99 * 0.95 * live * running, -1000.0), 1000.0)
+            expected[update, t] = (delta, running, running + value[t])
+        rows += [("r", update, t, reward[t], value[t], done[t]) for t in range(n)]
+    table = spark.createDataFrame(rows, "run_id string, update_id bigint, t bigint, reward double, value double, done boolean")
+    # Chunks of four rows need five levels for the longest buffer.
+    for chunk in (4, 1024):
+        found = trajectories.gae_advantages(table, bootstrap=0.5, chunk=chunk).collect()
+        assert len(found) == len(expected)
+        for r in found:
+            assert (r.delta, r.advantage, r.ret) == pytest.approx(expected[r.update_id, r.t], rel=1e-9, abs=1e-9)
+
+
 def test_minibatch_is_exact_seeded_and_without_replacement(spark, data_dir):
     from tickframe.sources.tables import read_table
 

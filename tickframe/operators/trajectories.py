@@ -1,8 +1,7 @@
 """Trajectory preparation around an external trainer: advantages, scaling, sampling, scoring.
 
-Rollout buffers are the unit of work: every per-buffer computation groups by
-(run_id, update_id), and a buffer has a fixed capacity, so no task holds more than one
-buffer's worth of rows per group.
+Rollout buffers are the unit of work. Advantages are computed in chunks of a buffer, whatever its length;
+the other per-buffer computations group by (run_id, update_id).
 """
 
 from __future__ import annotations
@@ -14,70 +13,38 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.functions.joins import join_small
+from tickframe.functions.recursion import CHUNK, backward_recursion
 from tickframe.plans.episode_windows import keyed_uniform
 
 BUFFER = ["run_id", "update_id"]
 STATE_DIM = 5
 HEADS = [("bid", 0, 10), ("ask", 10, 10), ("size", 20, 5)]
 
-GAE_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()),
-    T.StructField("update_id", T.LongType()),
-    T.StructField("t", T.LongType()),
-    T.StructField("delta", T.DoubleType()),
-    T.StructField("advantage", T.DoubleType()),
-    T.StructField("ret", T.DoubleType()),
-])
-
-
-def gae_recursion(
-    reward: np.ndarray, value: np.ndarray, done: np.ndarray, gamma: float, lam: float, bootstrap: float, clip: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Backward generalised advantage estimation with the clip applied inside the recursion."""
-    n = len(reward)
-    next_value = np.empty(n)
-    next_value[:-1] = value[1:]
-    if n:
-        next_value[-1] = bootstrap
-    live = 1.0 - done.astype(float)
-    delta = reward + gamma * next_value * live - value
-    adv = np.empty(n)
-    running = 0.0
-    for i in range(n - 1, -1, -1):
-        running = delta[i] + gamma * lam * live[i] * running
-        running = min(max(running, -clip), clip)
-        adv[i] = running
-    return delta, adv
-
 
 def gae_advantages(
-    rollouts: DataFrame, gamma: float = 0.99, lam: float = 0.95, bootstrap: float = 0.0, clip: float = 1000.0
+    rollouts: DataFrame, gamma: float = 0.99, lam: float = 0.95, bootstrap: float = 0.0, clip: float = 1000.0, chunk: int = CHUNK
 ) -> DataFrame:
     """Clipped GAE and returns per rollout buffer, resetting at episode ends.
 
-    The clip makes the recursion non-linear, so it is not a window sum; each buffer is
-    folded backwards in one pandas call (``applyInPandas`` over Arrow batches).
+    The clip makes the recursion non-linear, so it is not a window sum. Buffers are cut into chunks of
+    ``chunk`` positions, which are solved side by side, however long a buffer is.
     """
-
-    def per_buffer(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("t")
-        delta, adv = gae_recursion(
-            pdf["reward"].to_numpy(float), pdf["value"].to_numpy(float), pdf["done"].to_numpy(bool),
-            gamma, lam, bootstrap, clip,
-        )
-        return pd.DataFrame(
-            {
-                "run_id": pdf["run_id"].to_numpy(),
-                "update_id": pdf["update_id"].to_numpy(),
-                "t": pdf["t"].to_numpy(),
-                "delta": delta,
-                "advantage": adv,
-                "ret": adv + pdf["value"].to_numpy(float),
-            }
-        )
-
-    cols = rollouts.select("run_id", "update_id", "t", "reward", "value", "done")
-    return cols.groupBy(*BUFFER).applyInPandas(per_buffer, schema=GAE_SCHEMA)
+    rows = rollouts.select(*BUFFER, "t", "reward", "value", "done")
+    longest = rows.agg(F.max("t")).first()[0] or 0
+    part = F.floor(F.col("t") / chunk)
+    in_part = Window.partitionBy(*BUFFER, "part").orderBy("t")
+    rows = rows.withColumn("part", part).withColumn("next_value", F.lead("value").over(in_part))
+    if longest >= chunk:  # a chunk's last row looks at the first of the next chunk
+        firsts = rows.groupBy(*BUFFER, "part").agg(F.min_by("value", "t").alias("first_value"))
+        following = F.lead("first_value").over(Window.partitionBy(*BUFFER).orderBy("part"))
+        rows = rows.join(firsts.select(*BUFFER, "part", following.alias("later_value")), [*BUFFER, "part"])
+        rows = rows.withColumn("next_value", F.coalesce("next_value", "later_value"))
+    live = F.when(F.col("done"), 0.0).otherwise(1.0)
+    delta = F.col("reward") + gamma * F.coalesce("next_value", F.lit(bootstrap)) * live - F.col("value")
+    step = F.struct((gamma * lam * live).alias("slope"), delta.alias("offset"), F.lit(-float(clip)).alias("low"), F.lit(float(clip)).alias("high"))
+    kept = F.struct("value", delta.alias("delta"))
+    solved = backward_recursion(rows.select(*BUFFER, F.col("t").alias("pos"), step.alias("step"), kept.alias("kept")), BUFFER, longest, chunk)
+    return solved.select(*BUFFER, F.col("pos").alias("t"), "kept.delta", F.col("x").alias("advantage"), (F.col("x") + F.col("kept.value")).alias("ret"))
 
 
 def state_stats(rollouts: DataFrame) -> DataFrame:

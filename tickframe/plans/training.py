@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators import trajectories as tr
 from tickframe.plans.episode_windows import keyed_uniform
-from tickframe.sources.stores import read_store
+from tickframe.sources.stores import computed_once, read_store
 
 
 def training_batches(rollouts: DataFrame, minibatch_size: int = 64, seed: int = 0) -> DataFrame:
@@ -18,7 +18,7 @@ def training_batches(rollouts: DataFrame, minibatch_size: int = 64, seed: int =
     Rows of each buffer are put in a seeded random order and cut into consecutive
     minibatches of ``minibatch_size`` (the last one may be short).
     """
-    adv = tr.gae_advantages(rollouts)
+    adv = computed_once(tr.gae_advantages(rollouts), "advantages")
     scaled = tr.feature_scaler(rollouts, adv)
     rows = (
         rollouts.select(*tr.BUFFER, "t", "action", "log_prob", "value", "done")

@@ -20,7 +20,7 @@ from tickframe.operators.volatility import rolling_volatility
 from tickframe.plans import backtest, calibration, candles, episode_windows, feed, replay, ticks, training
 from tickframe.functions.time import micros_date
 from tickframe.schemas import TRAINING_LOG
-from tickframe.sources import book, klines, logs, trades
+from tickframe.sources import book, klines, logs, stores, trades
 from tickframe.sources import ticks as tick_source
 from tickframe.sources.tables import read_table
 
@@ -511,7 +511,7 @@ def policy_scoring_query(spark: SparkSession, root: str) -> DataFrame:
 def policy_diagnostics_query(spark: SparkSession, root: str) -> DataFrame:
     """Clipped-objective diagnostics per rollout buffer."""
     r = _t(spark, root, "rollouts")
-    adv = trajectories.gae_advantages(r)
+    adv = stores.computed_once(trajectories.gae_advantages(r), "advantages")
     scaled = trajectories.feature_scaler(r, adv)
     values = trajectories.score_policy(scaled, _t(spark, root, "policy_weights"))
     return trajectories.policy_diagnostics(r, adv, scaled, values)

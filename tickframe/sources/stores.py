@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickframe.session import scratch_path
+
 DAY_KEYS = ["exchange", "symbol", "date"]
 # Set on the one row that stands for a stored day which a rerun found to have no rows any more.
 EMPTIED = "emptied"
@@ -61,3 +63,10 @@ def replace_days(
     if sort:
         placed = placed.sortWithinPartitions(*sort)
     placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+
+
+def computed_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the shared checkpoint folder and read back, for results that several steps use."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
