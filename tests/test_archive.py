@@ -5,15 +5,15 @@ import os
 
 import pytest
 
-from tickframe.plans.archive import import_archive_job
+from tickframe.plans.archive import archive_replay_job, import_archive_job
 from tickframe.sources.archive import gzip_damage
 
 TRADES = "exchange,symbol,timestamp,local_timestamp,id,side,price,amount\n"
 BOOKS = "exchange,symbol,timestamp,local_timestamp,asks,bids\n"
 
 
-def put(root, data_type, name, text, cut=0):
-    folder = os.path.join(root, "e", "0700", data_type)
+def put(root, data_type, name, text, cut=0, exchange="e", symbol="0700"):
+    folder = os.path.join(root, exchange, symbol, data_type)
     os.makedirs(folder, exist_ok=True)
     packed = gzip.compress(text.encode())
     with open(os.path.join(folder, name + ".csv.gz"), "wb") as file:
@@ -40,3 +40,24 @@ def test_damage_is_reported_and_the_rest_loaded(spark, scratch):
     ]
     count = lambda name: spark.read.parquet(os.path.join(out, name)).count()
     assert (count("unreadable/trades"), count("unreadable/book_snapshot_25"), count("bad_lines/trades"), count("unpaired")) == (1, 0, 1, 1)
+
+
+def test_replay_bars_come_from_the_chosen_files_only(spark, scratch):
+    # Made up for the test. Only the second to fourth of June are asked for; every other file is damaged.
+    day = 1_748_736_000_000_000  # 2025-06-01
+    trade = lambda d, price=2: TRADES + f"e,0700,{day + d * 86_400_000_000},0,x,buy,{price},1\n"
+    book = lambda d: BOOKS + f'e,0700,{day + d * 86_400_000_000},0,"[[3, 1]]","[[1, 4]]"\n'
+    for d in (1, 2, 3):
+        put(scratch, "trades", f"t_2025-06-0{d + 1}", trade(d, 2 if d < 3 else 0))
+    put(scratch, "book_snapshot_25", "b_2025-06-02", book(1))
+    put(scratch, "book_snapshot_25", "b_2025-06-04", book(3))
+    for data_type, text in (("trades", trade(0)), ("book_snapshot_25", book(0))):
+        put(scratch, data_type, "x_2025-06-01", text, cut=8)
+        put(scratch, data_type, "x_2025-06-02", text, cut=8, exchange="E")
+    run = lambda out, **chosen: archive_replay_job(spark, scratch, os.path.join(scratch, out), start="2025-06-02", end="2025-06-04", every="1s", **chosen)
+    rows = run("all", exchange="e").orderBy("date").collect()
+    assert [(str(r.date), r.status, r.bars, r.amount) for r in rows] == [("2025-06-02", "built", 1, 1.0), ("2025-06-03", "no_book", 0, None), ("2025-06-04", "empty", 0, None)]
+    assert run("one", exchange="e", symbol="0700").count() == 3 and run("none", exchange="e", symbol="700").count() == 0
+    assert spark.read.parquet(os.path.join(scratch, "all", "unreadable", "trades")).count() == 0
+    damaged = run("damaged", exchange="E").collect()
+    assert [(r.status, r.bars) for r in damaged] == [("empty", 0)]

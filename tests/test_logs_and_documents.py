@@ -1,6 +1,9 @@
 """Run-log export and evaluation documents: write, read back, restart."""
 
+import os
+
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickframe import queries as Q
 from tickframe.schemas import TRAINING_LOG
@@ -41,3 +44,27 @@ def test_evaluation_documents_round_trip(spark, data_dir):
         assert m["episodes"] == r.episodes and abs(m["mean_pnl"] - r.mean_pnl) < 1e-9
         assert all(v is not None for v in m.values())
         assert by_agent[r.strategy].config["baseline"] == "fixed_spread"
+
+
+def test_logs_with_different_headers_are_united_by_name(spark, scratch):
+    files = {  # made up for the test
+        "run_id=007/a.csv": "episode,pnl,note\n1,2.5,\"a, b\"\n1,2.5,\"a, b\"\n", "run_id=007/b.csv": "sharpe,episode,pnl\n,2,4.5\n0.5,3,0.1\n",
+        "run_id=x y/c.csv": "pnl,episode\n", "run_id=x y/d.csv": "pnl,max_dd,fill_rate,episode\n-1,9,0.25,1\n\n",
+    }
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/in/{name}"), exist_ok=True)
+        with open(f"{scratch}/in/{name}", "w") as file:
+            file.write(text)
+    schema = T.StructType.fromDDL("run_id string, episode bigint, pnl double, sharpe double, fill_rate double, max_dd double, note string")
+    rows = logs.import_run_folder(spark, f"{scratch}/in", schema, f"{scratch}/summary").orderBy("run_id", "episode")
+    assert [tuple(r) for r in rows.collect()] == [
+        ("007", 1, 2.5, None, None, None, "a, b"), ("007", 2, 4.5, None, None, None, None), ("007", 3, 0.1, 0.5, None, None, None), ("x y", 1, -1.0, None, 0.25, 9.0, None),
+    ]
+    summary = spark.read.json(f"{scratch}/summary").first()
+    assert (summary.episodes, summary.best_pnl, summary.worst_pnl, summary.mean_sharpe, summary.mean_max_dd) == (4, 4.5, -1.0, 0.5, 9.0)
+
+
+def test_comparison_document_reads_back(spark, scratch):
+    report = spark.createDataFrame([("a", 1.5, None), ("b", 2.0, 3)], "strategy string, pnl double, trades int")
+    _, comparison = logs.write_evaluation_documents(logs.evaluation_documents(report, "strategy", {}), scratch)
+    assert {tuple(r) for r in logs.read_comparison(spark, comparison).collect()} == {("a", "pnl", 1.5), ("b", "pnl", 2.0), ("b", "trades", 3.0)}

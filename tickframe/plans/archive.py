@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.time import micros_date
-from tickframe.plans.replay import trade_book_day_pairing
-from tickframe.sources.archive import DATA_TYPES, FILE, LINE, read_archive, unreadable_files
+from tickframe.plans.replay import build_replay_bars, trade_book_day_pairing, write_replay_bars
+from tickframe.sources.archive import DATA_TYPES, FILE, LINE, archive_files, read_archive, unreadable_files
 from tickframe.sources.book import ingest_book_job
+from tickframe.sources.stores import read_store
 from tickframe.sources.trades import ingest_trades_job
 
 ARCHIVE_COLUMNS = [
@@ -47,3 +49,37 @@ def import_archive_job(spark: SparkSession, root: str, out: str) -> DataFrame:
         books.withColumns({"data_type": F.lit("book_snapshot_25"), "date": micros_date(F.unix_micros("ts"))}), allowMissingColumns=True
     )
     return typed.select(ARCHIVE_COLUMNS)
+
+
+def archive_replay_job(
+    spark: SparkSession, root: str, out: str, exchange: str, symbol: str | None = None,
+    start: dt.date | str | None = None, end: dt.date | str | None = None, every: int | str = "100ms",
+) -> DataFrame:
+    """Build replay bars straight from the archive's files of one exchange, one or all symbols and a range of dates.
+
+    Only these files are opened. The bars are stored below ``out`` by exchange, symbol and date; files that do not
+    unpack are left out and listed in ``unreadable``. Returns one row per symbol and date with a trades file:
+    ``status`` is ``built``, ``no_book`` (no order-book file) or ``empty``, with figures of the day's bars.
+    """
+    chosen = {data_type: archive_files(spark, root, data_type, exchange, symbol, start, end) for data_type in DATA_TYPES}
+    landed = {}
+    for data_type, files in chosen.items():
+        damaged_path, lines_path = os.path.join(out, "unreadable", data_type), os.path.join(out, "lines", data_type)
+        unreadable_files(spark, root, data_type, files).write.mode("overwrite").parquet(damaged_path)
+        lines = read_archive(spark, root, data_type, files).join(spark.read.parquet(damaged_path), FILE, "left_anti")
+        lines.filter(F.col(LINE).isNull()).select(DATA_TYPES[data_type].names).write.mode("overwrite").parquet(lines_path)
+        landed[data_type] = spark.read.parquet(lines_path)
+    bars_path = os.path.join(out, "bars")
+    bars = build_replay_bars(landed["trades"], landed["book_snapshot_25"], every, need_sizes=True)
+    write_replay_bars(bars, bars_path, landed["trades"].select(micros_date(F.col("timestamp")).alias("date")))
+
+    table = lambda files: spark.createDataFrame([f[:3] for f in files], "exchange string, symbol string, date date").distinct()
+    days = table(chosen["trades"]).join(table(chosen["book_snapshot_25"]).withColumn("book", F.lit(True)), ["exchange", "symbol", "date"], "left")
+    figures = {
+        "first_ts": F.min("ts"), "last_ts": F.max("ts"), "amount": F.sum("amount"), "mean_spread": F.avg("spread"), "mean_volatility": F.avg("volatility"),
+    }
+    stored = read_store(spark, bars_path, schema=bars.schema)
+    by_day = stored.groupBy("exchange", "symbol", "date").agg(F.count("*").alias("bars"), *[c.alias(n) for n, c in figures.items()])
+    days = days.join(by_day, ["exchange", "symbol", "date"], "left")
+    status = F.when(F.col("bars") > 0, "built").when(F.col("book").isNull(), "no_book").otherwise("empty")
+    return days.select("exchange", "symbol", "date", status.alias("status"), F.coalesce("bars", F.lit(0)).cast("bigint").alias("bars"), *figures)

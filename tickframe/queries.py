@@ -17,7 +17,7 @@ from tickframe.operators import (
     attribution, bars, episodes, feed_quality, fills, ledger, metrics, observations, quotes, sweeps, trade_costs, trajectories,
 )
 from tickframe.operators.volatility import rolling_volatility
-from tickframe.plans import backtest, calibration, candles, episode_windows, feed, replay, ticks, training
+from tickframe.plans import backtest, calibration, candles, episode_windows, feed, online_scaling, replay, ticks, training
 from tickframe.functions.time import micros_date
 from tickframe.schemas import TRAINING_LOG
 from tickframe.sources import book, klines, logs, stores, trades
@@ -263,6 +263,17 @@ def realistic_observations_query(spark: SparkSession, root: str) -> DataFrame:
     return observations.realistic_observations(_bt(spark, root).marked)
 
 
+def online_observation_scaler_query(spark: SparkSession, root: str) -> DataFrame:
+    """Realistic observations standardised by each run's earlier episodes, in two batches that share the stored statistics."""
+    marked = stores.computed_once(_bt(spark, root).marked, "marked")
+    seen = stores.computed_once(observations.realistic_observations(marked).join(marked.select("run_id", "step", "episode"), ["run_id", "step"]), "observations")
+    components = ["r_ret", "r_vol", "r_spread", "r_inv", "r_time_left"]
+    half = seen.agg(F.percentile_approx("episode", 0.5)).first()[0] or 0
+    out = sess.scratch_path(spark, "online_scaling")
+    online_scaling.scale_online_job(spark, seen.where(F.col("episode") <= half), components, out)
+    return online_scaling.scale_online_job(spark, seen, components, out)
+
+
 def pnl_attribution_query(spark: SparkSession, root: str) -> DataFrame:
     """Each episode's profit split into edge at the fills and gain or loss on inventory."""
     steps = episodes.episode_split(_trace(spark, root))

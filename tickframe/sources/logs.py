@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickframe.sources.stores import path_exists
+from tickframe.functions.joins import join_small
+from tickframe.sources.stores import computed_once, path_exists
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -68,6 +69,39 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def read_mixed_logs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Unite the CSV files below ``path/run_id=…/`` by column name, each file read by its own header.
+
+    Files may have different columns in any order. Columns of ``schema`` that a file lacks are NULL, others are
+    ignored; a file with only a header adds nothing. Quoted text may hold commas but no line breaks.
+    """
+    found = spark.read.schema("value string, run_id string").option("basePath", path).text(path).select(
+        "run_id", "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    # A file's first line is the first of its first block; one row per file remains.
+    headers = computed_once(found.where("block = 0").groupBy("file").agg(F.min("line").alias("top"), F.min_by("value", "line").alias("header")), "log_headers")
+    width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+    cells = lambda text: F.array(*[F.from_csv(text, ", ".join(f"c{i} string" for i in range(width)))[f"c{i}"] for i in range(width)])
+    lines = join_small(found, headers.select("file", "header"), ["file"]).where("value <> header AND trim(value) <> ''")
+    names = F.transform(cells(F.col("header")), lambda name, i: F.coalesce(F.trim(name), F.concat(F.lit(" "), i.cast("string"))))
+    named = lines.select("run_id", F.map_from_arrays(names, cells(F.col("value"))).alias("cells"))
+    return named.select(*[
+        (F.col("run_id") if f.name == "run_id" else F.try_element_at("cells", F.lit(f.name))).try_cast(f.dataType).alias(f.name) for f in schema.fields
+    ])
+
+
+def import_run_folder(spark: SparkSession, path: str, schema: T.StructType, summary_path: str) -> DataFrame:
+    """One row per run and episode of a folder of mixed logs; one JSON summary over all of them goes to ``summary_path``."""
+    rows = computed_once(read_mixed_logs(spark, path, schema).dropDuplicates(["run_id", "episode"]), "run_folder")
+    summary = rows.agg(
+        F.count("*").alias("episodes"), F.avg("pnl").alias("mean_pnl"), F.stddev_samp("pnl").alias("std_pnl"), F.max("pnl").alias("best_pnl"),
+        F.min("pnl").alias("worst_pnl"), *[F.avg(c).alias(f"mean_{c}") for c in ("sharpe", "fill_rate", "max_dd")],
+    )
+    summary.coalesce(1).write.mode("overwrite").json(summary_path)
+    return rows
+
+
 def export_run_logs(
     training_log: DataFrame,
     episode_log: DataFrame,
@@ -127,3 +161,10 @@ def write_evaluation_documents(docs: DataFrame, root: str) -> tuple[str, str]:
 
 def read_evaluation_documents(spark: SparkSession, per_agent: str) -> DataFrame:
     return spark.read.schema(DOC_SCHEMA).json(per_agent).select(*DOC_SCHEMA.names)
+
+
+def read_comparison(spark: SparkSession, comparison: str) -> DataFrame:
+    """The comparison document as rows of ``agent``, ``metric`` and ``value``."""
+    read = spark.read.schema("agents map<string, map<string, double>>").json(comparison)
+    agents = read.select(F.explode("agents").alias("agent", "metrics"))
+    return agents.select("agent", F.explode("metrics").alias("metric", "value"))
