@@ -15,7 +15,7 @@ characters in all. Only the sample travels to the workers, which build the autom
 from __future__ import annotations
 
 from collections import Counter
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -160,11 +160,6 @@ class LanguageModel:
         return out
 
 
-@lru_cache(maxsize=1)
-def _model(sample: tuple[tuple[str, str], ...]) -> LanguageModel:
-    return LanguageModel(sample)
-
-
 def detected_language(text: Column, sample: list[tuple[str, str]]) -> Column:
     """Struct ``lang_pred, score`` for a text column, judged by the languages of ``sample``.
 
@@ -175,12 +170,14 @@ def detected_language(text: Column, sample: list[tuple[str, str]]) -> Column:
     fixed = tuple(map(tuple, sample))
 
     @F.arrow_udf("struct<lang_pred string, score double>")
-    def detect(texts: pa.Array) -> pa.Array:
-        model = _model(fixed)
-        found = [f for at in range(0, len(texts), 1000) for f in model.predict(texts.slice(at, 1000).to_pylist())]
-        return pa.StructArray.from_arrays(
-            [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"]
-        )
+    def detect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Built once a task and gone with it: workers live on and serve other stages.
+        model = LanguageModel(fixed)
+        for texts in batches:
+            found = [f for at in range(0, len(texts), 1000) for f in model.predict(texts.slice(at, 1000).to_pylist())]
+            yield pa.StructArray.from_arrays(
+                [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"]
+            )
 
     return detect(text)
 

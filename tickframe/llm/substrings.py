@@ -59,9 +59,6 @@ class _Digests(dict):
         return digest
 
 
-_digests = _Digests()
-
-
 def _powers(base: int, modulus: int, n: int) -> np.ndarray:
     """``base ** i % modulus`` for i below ``n``."""
     out = np.ones(n, np.uint64)
@@ -75,14 +72,15 @@ def _powers(base: int, modulus: int, n: int) -> np.ndarray:
 class RollingHash:
     """Hashes of word ranges of one block of texts, each in constant time."""
 
-    def __init__(self, texts: list[bytes]):
+    def __init__(self, texts: list[bytes], digests: _Digests | None = None):
+        known = _Digests() if digests is None else digests
         split = [t.split() for t in texts]  # at ASCII white space
         #: Index of the first word of each text, and the number of words at the end.
         self.first = np.concatenate(([0], np.cumsum([len(words) for words in split], dtype=np.int64)))
-        if len(_digests) > _CACHED_WORDS:
-            _digests.clear()
-        digests = np.frombuffer(b"".join([_digests[w] for words in split for w in words]), "<u8").reshape(-1, 2)
-        low, high = digests[:, 0], digests[:, 1]
+        if len(known) > _CACHED_WORDS:
+            known.clear()
+        hashed = np.frombuffer(b"".join([known[w] for words in split for w in words]), "<u8").reshape(-1, 2)
+        low, high = hashed[:, 0], hashed[:, 1]
         self.values = low >> np.uint64(22), high >> np.uint64(22), low ^ (high << np.uint64(42))
 
     def _polynomial(self, number: int, words: int) -> np.ndarray:
@@ -148,8 +146,8 @@ def _from_three_bytes(data: np.ndarray) -> np.ndarray:
 class Block:
     """All windows of one block of texts, with the range of grams that each belongs to."""
 
-    def __init__(self, texts: list[bytes], window: int):
-        self.window, self.hashed = window, RollingHash(texts)
+    def __init__(self, texts: list[bytes], window: int, digests: _Digests | None = None):
+        self.window, self.hashed = window, RollingHash(texts, digests)
         per_text = np.maximum(0, np.diff(self.hashed.first) - window + 1)
         total = int(per_text.sum())
         self.text = np.repeat(np.arange(len(texts), dtype=np.int32), per_text)
@@ -174,6 +172,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[np
     docs: list[int] = []
     keys: list[int] = []
     texts: list[bytes] = []
+    digests = _Digests()
     held = 0
     for batch in batches:
         pa.default_memory_pool().release_unused()
@@ -181,11 +180,11 @@ def _blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[np
             docs.append(doc.as_py()), keys.append(key.as_py()), texts.append(text.as_py())
             held += len(texts[-1])
             if held >= BLOCK_BYTES:
-                yield np.array(docs, np.int64), np.array(keys, np.int64), Block(texts, window)
+                yield np.array(docs, np.int64), np.array(keys, np.int64), Block(texts, window, digests)
                 docs.clear(), keys.clear(), texts.clear()
                 held = 0
     if texts:
-        yield np.array(docs, np.int64), np.array(keys, np.int64), Block(texts, window)
+        yield np.array(docs, np.int64), np.array(keys, np.int64), Block(texts, window, digests)
 
 
 def _count_ranges(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
