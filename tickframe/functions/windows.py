@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 1 << 16
+CHUNK = "chunk"
 
 
 def chunk_of(order: Column, chunk: int) -> Column:
@@ -22,6 +23,11 @@ def chunk_of(order: Column, chunk: int) -> Column:
     return F.floor(order / F.lit(chunk)).cast("bigint")
 
 
+def in_chunks(df: DataFrame, chunk: int = DEFAULT_CHUNK, order: str = "step") -> DataFrame:
+    """``df`` with the column ``chunk``; one that is there already stays, so that its partitioning can be used again."""
+    return df if CHUNK in df.columns else df.withColumn(CHUNK, chunk_of(F.col(order), chunk))
+
+
 def chunked_prefix_sum(
     df: DataFrame,
     keys: Sequence[str],

@@ -1,10 +1,9 @@
 """Episodes of a logged backtest run and order timing against them.
 
 A run's step log is continuous over its episodes; the done flag closes an episode. The
-episode number of a step is the count of done rows before it in the run, a prefix sum
-over the run. A run can hold a large share of all steps, so the prefix sum is chunked
-(see :mod:`tickframe.functions.windows`); everything per episode afterwards is bounded
-by the episode length.
+episode number of a step is the count of done rows before it in the run. A run can hold a
+large share of all steps, and an episode may never end, so the steps are numbered chunk by
+chunk, and one summary row per chunk carries open episodes over the chunk borders.
 """
 
 from __future__ import annotations
@@ -12,26 +11,91 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.windows import DEFAULT_CHUNK, chunked_prefix_sum
+from tickframe.functions.windows import CHUNK, DEFAULT_CHUNK, in_chunks
 
 RUN = "run_id"
 
 
+def _segments(trace: DataFrame, columns: list[str], chunk: int) -> DataFrame:
+    """Distinct steps per run and chunk, with their place in the stretch between two done flags of the chunk."""
+    # Repeated rows are copies. The chunk is a function of the step, so deduplicating keeps the partitioning.
+    steps = in_chunks(trace.select(*columns), chunk).repartition(RUN, CHUNK).dropDuplicates([RUN, CHUNK, "step"])
+    in_chunk = Window.partitionBy(RUN, CHUNK).orderBy("step")
+    steps = steps.withColumns(
+        {
+            "__dones": F.coalesce(F.sum(F.col("done").cast("int")).over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+            "__prev_mid": F.lag("mid").over(in_chunk),
+            "__next": F.lead("step").over(in_chunk),
+        }
+    )
+    return steps.withColumn("__at", F.row_number().over(Window.partitionBy(RUN, CHUNK, "__dones").orderBy("step")) - 1)
+
+
+def _open_episodes(trace: DataFrame, chunk: int) -> DataFrame:
+    """Per run and chunk, what its steps need to know of the chunks before and after it.
+
+    An episode that crosses the chunk's first or last step continues there: ``__open`` and ``__rest`` count its
+    steps in earlier and later chunks, ``__closes`` tells whether a later chunk ends it, ``__end`` is its last step.
+    """
+    per_chunk = _segments(trace, [RUN, "step", "mid", "done"], chunk).groupBy(RUN, CHUNK).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.col("done").cast("int")), F.lit(0)).alias("dones"),
+        F.count_if(F.col("__dones") == 0).alias("head"),
+        F.max(F.when(F.col("__dones") == 0, F.col("step"))).alias("head_end"),
+        F.max_by(F.when(F.col("done"), F.lit(0)).otherwise(F.col("__at") + 1), "step").alias("tail"),
+        F.min("step").alias("first_step"),
+        F.max("step").alias("last_step"),
+        F.max_by("mid", "step").alias("last_mid"),
+    )
+    run = Window.partitionBy(RUN).orderBy(CHUNK)
+    before, after = run.rowsBetween(Window.unboundedPreceding, -1), run.rowsBetween(1, Window.unboundedFollowing)
+    closing = F.col("dones") > 0
+    placed = per_chunk.withColumn("seen", F.sum("rows").over(run.rowsBetween(Window.unboundedPreceding, 0)))
+    next_close = F.min(F.when(closing, F.col("seen") - F.col("rows") + F.col("head"))).over(after)
+    return placed.select(
+        RUN,
+        CHUNK,
+        F.coalesce(F.sum("dones").over(before), F.lit(0)).alias("__episodes"),
+        (F.col("seen") - F.col("rows") - F.coalesce(F.max(F.when(closing, F.col("seen") - F.col("tail"))).over(before), F.lit(0))).alias("__open"),
+        (F.coalesce(next_close, F.max("seen").over(after), F.col("seen")) - F.col("seen")).alias("__rest"),
+        next_close.isNotNull().alias("__closes"),
+        F.coalesce(F.min(F.when(closing, F.col("head_end"))).over(after), F.max("last_step").over(after), F.col("last_step")).alias("__end"),
+        F.lag("last_mid").over(run).alias("__mid_before"),
+        F.lead("first_step").over(run).alias("__step_after"),
+    )
+
+
 def episode_split(trace: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Distinct steps of each run with ``episode``, ``step_in_episode``, ``episode_steps`` and ``complete``.
+    """Distinct steps of each run with their episode and their place in it.
 
-    All trace columns are kept. Rows repeated by re-logging (same run and step) appear once.
+    Adds ``episode``, ``step_in_episode``, ``episode_steps``, ``complete``, the episode's ``last_step``, and within
+    the episode the ``prev_mid`` and ``next_step`` (NULL at its ends). All trace columns are kept. Rows repeated by
+    re-logging (same run and step) appear once. No task holds more than ``chunk`` steps of a run, so an episode
+    that never ends is spread like any other.
     """
-    steps = chunked_prefix_sum(
-        trace, [RUN], "step", F.col("done").cast("int"), "episode", inclusive=False, chunk=chunk, dedupe=True
-    ).withColumn("episode", F.col("episode").cast("bigint"))
-    ep = Window.partitionBy(RUN, "episode")
-    return steps.withColumns(
+    steps = _segments(trace, trace.columns, chunk)
+    segment = Window.partitionBy(RUN, CHUNK, "__dones")
+    steps = steps.withColumns(
         {
-            "step_in_episode": (F.row_number().over(ep.orderBy("step")) - 1).cast("bigint"),
-            "episode_steps": F.count(F.lit(1)).over(ep),
-            "complete": F.max("done").over(ep),
+            "__steps": F.count(F.lit(1)).over(segment),
+            "__done": F.max("done").over(segment),
+            "__last": F.max("step").over(segment),
         }
+    ).join(_open_episodes(trace, chunk), on=[RUN, CHUNK], how="left")
+    first, last = F.col("__dones") == 0, ~F.coalesce("__done", F.lit(False))
+    earlier = F.when(first, F.col("__open")).otherwise(F.lit(0))
+    later = F.when(last, F.col("__rest")).otherwise(F.lit(0))
+    end = F.when(last, F.col("__end")).otherwise(F.col("__last"))
+    starts_chunk = first & (F.col("__at") == 0)
+    return steps.select(
+        *trace.columns,
+        (F.col("__episodes") + F.col("__dones")).cast("bigint").alias("episode"),
+        (F.col("__at") + earlier).cast("bigint").alias("step_in_episode"),
+        (F.col("__steps") + earlier + later).cast("bigint").alias("episode_steps"),
+        F.when(last & F.col("__closes"), F.lit(True)).otherwise(F.col("__done")).alias("complete"),
+        end.alias("last_step"),
+        F.when(F.col("__at") + earlier > 0, F.when(starts_chunk, F.col("__mid_before")).otherwise(F.col("__prev_mid"))).alias("prev_mid"),
+        F.when(F.col("step") < end, F.coalesce("__next", "__step_after")).alias("next_step"),
     )
 
 

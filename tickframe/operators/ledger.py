@@ -1,8 +1,9 @@
 """Fills, positions, marking to market, rewards and risk limits of logged backtests.
 
 Everything here is keyed by (run_id, episode) and ordered by step. Episodes are the unit
-of state (position and cash restart at 0), so windows partition by episode and a hot run
-still spreads over many tasks.
+of state (position and cash restart at 0). Marking to market and drawdowns also cut each
+episode into chunks of steps and carry one summary per chunk onwards, so a run that never
+ends its episode still spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.numeric import flag
+from tickframe.functions.windows import CHUNK, DEFAULT_CHUNK, chunk_of, in_chunks
+from tickframe.session import checkpoint_root
 
 RUN, EP = "run_id", "episode"
 
@@ -31,8 +34,9 @@ def usable_fills(fill_log: DataFrame) -> DataFrame:
 def attach_fills(fill_log: DataFrame, steps: DataFrame) -> DataFrame:
     """Usable fills whose fill step lies in the episode of their order step.
 
-    Adds ``episode``, the run's ``strategy`` and ``symbol``, and the market at the fill
-    step (``fill_ts``, ``fill_mid``).
+    Adds ``episode``, the run's ``strategy`` and ``symbol``, the market at the fill step
+    (``fill_ts``, ``fill_mid``), the step on which the fill is first marked (``marked_step``,
+    NULL for a fill on the episode's last step) and the episode's ``last_step``.
     """
     fills = usable_fills(fill_log)
     at_order = steps.select(RUN, "step", EP, "strategy", "symbol")
@@ -42,6 +46,8 @@ def attach_fills(fill_log: DataFrame, steps: DataFrame) -> DataFrame:
         F.col(EP).alias("__fill_episode"),
         F.col("ts").alias("fill_ts"),
         F.col("mid").alias("fill_mid"),
+        F.col("next_step").alias("marked_step"),
+        "last_step",
     )
     joined = fills.join(at_order, on=[RUN, "step"], how="inner").join(at_fill, on=[RUN, "fill_step"], how="inner")
     return joined.filter(F.col(EP) == F.col("__fill_episode")).drop("__fill_episode")
@@ -89,54 +95,75 @@ def position_ledger(fills: DataFrame, fee_bps: float = 0.0) -> DataFrame:
     )
 
 
-def mark_to_market(steps: DataFrame, fills: DataFrame, fee_bps: float = 0.0) -> DataFrame:
+FLOWS = {"__dq": "double", "__dcash": "double", "__size": "double", "__captured": "double", "__n": "bigint", "__q0": "double", "__cash0": "double"}
+
+
+def _carried_flows(flows: DataFrame, chunk: int) -> DataFrame:
+    """Inventory and cash at the start of every chunk that follows a fill of its episode."""
+    totals = flows.groupBy(RUN, EP, CHUNK).agg(
+        F.sum("__dq").alias("dq"), F.sum("__dcash").alias("dcash"), F.max("last_step").alias("last_step")
+    )
+    episode = Window.partitionBy(RUN, EP).orderBy(CHUNK)
+    so_far = episode.rowsBetween(Window.unboundedPreceding, 0)
+    sums = totals.select(
+        RUN, EP, CHUNK, F.sum("dq").over(so_far).alias("__q0"), F.sum("dcash").over(so_far).alias("__cash0"),
+        F.coalesce(F.lead(CHUNK).over(episode), chunk_of(F.col("last_step"), chunk)).alias("__until"),
+    )
+    following = F.explode(F.sequence(F.col(CHUNK) + 1, F.col("__until")))
+    return sums.filter(F.col("__until") > F.col(CHUNK)).select(RUN, EP, "__q0", "__cash0", following.alias(CHUNK))
+
+
+def mark_to_market(steps: DataFrame, fills: DataFrame, fee_bps: float = 0.0, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Inventory, cash, PnL and PnL change at every step; a fill is first marked on the next step.
 
-    Fills are pre-aggregated per fill step (map-side combined) into one flow row per
-    (run, episode, step after the fill), unioned with the steps and summed in one window
-    per episode: flows sort just before the step they are marked on, so the steps are
-    shuffled once (for the window) instead of twice (for a join and then the window).
-    Adds ``q, cash, pnl, delta_pnl, trade_size, spread_captured, fills_marked``.
+    ``steps`` are those of ``episode_split`` and ``fills`` those of ``attach_fills``. Fills are pre-aggregated into
+    one flow row per step on which they are marked, unioned with the steps and summed in one window per episode and
+    chunk of steps, so the steps are shuffled once. What the fills of earlier chunks add up to enters each chunk as
+    one more row, which comes from the fills alone.
+    Adds ``q, cash, pnl, delta_pnl, trade_size, spread_captured, fills_marked`` and ``chunk``.
     """
-    flows = fills.groupBy(RUN, EP, "fill_step").agg(
+    # Where steps are missing, a fill still counts from the next logged step on, but not as that step's trade.
+    next_step = F.col("marked_step") == F.col("fill_step") + 1
+    flows = fills.filter(F.col("marked_step").isNotNull()).groupBy(RUN, EP, F.col("marked_step").alias("step")).agg(
         F.sum(signed_size(F.col("side"), F.col("size"))).alias("__dq"),
         F.sum(cash_flow(F.col("side"), F.col("price"), F.col("size"), fee_bps)).alias("__dcash"),
-        F.sum("size").alias("__size"),
-        F.sum(F.col("size") * F.abs(F.col("price") - F.col("fill_mid"))).alias("__captured"),
-        F.count(F.lit(1)).alias("__n"),
+        F.sum(F.when(next_step, F.col("size"))).alias("__size"),
+        F.sum(F.when(next_step, F.col("size") * F.abs(F.col("price") - F.col("fill_mid")))).alias("__captured"),
+        F.count_if(next_step).alias("__n"),
+        F.max("last_step").alias("last_step"),
     )
-    step_cols = steps.columns
-    flow_rows = flows.select(
-        *[
-            (F.col("fill_step") + 1).alias(c) if c == "step"
-            else F.col(c) if c in (RUN, EP)
-            else F.lit(None).cast(steps.schema[c].dataType).alias(c)
-            for c in step_cols
-        ],
-        F.lit(0).alias("__kind"), "__dq", "__dcash", "__size", "__captured", "__n",
+    flows = in_chunks(flows, chunk)
+    carried = _carried_flows(flows, chunk).withColumns(
+        {"step": F.col(CHUNK) * chunk, "__dq": F.col("__q0"), "__dcash": F.col("__cash0"), "__kind": F.lit(-1)}
     )
-    step_rows = steps.select(
-        *step_cols, F.lit(1).alias("__kind"),
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          [("__dq", "double"), ("__dcash", "double"), ("__size", "double"), ("__captured", "double"), ("__n", "bigint")]],
+    rows = in_chunks(steps, chunk).withColumns({"__kind": F.lit(1)} | {c: F.lit(None).cast(t) for c, t in FLOWS.items()})
+    both = rows.unionByName(flows.drop("last_step").withColumn("__kind", F.lit(0)), allowMissingColumns=True).unionByName(
+        carried, allowMissingColumns=True
     )
-    both = flow_rows.unionByName(step_rows)
-    order = Window.partitionBy(RUN, EP).orderBy("step", "__kind")
+    order = Window.partitionBy(RUN, EP, CHUNK).orderBy("step", "__kind")
     cum = order.rowsBetween(Window.unboundedPreceding, 0)
-    prev_flow = (F.lag("__kind").over(order) == 0) & (F.lag("step").over(order) == F.col("step"))
+    traded = F.lag("__kind").over(order) == 0
+    total = lambda c: F.coalesce(F.sum(c).over(cum), F.lit(0.0))
     m = both.withColumns(
         {
-            "q": F.coalesce(F.sum("__dq").over(cum), F.lit(0.0)),
-            "cash": F.coalesce(F.sum("__dcash").over(cum), F.lit(0.0)),
-            "trade_size": F.when(prev_flow, F.lag("__size").over(order)).otherwise(F.lit(0.0)),
-            "spread_captured": F.when(prev_flow, F.lag("__captured").over(order)).otherwise(F.lit(0.0)),
-            "fills_marked": F.when(prev_flow, F.lag("__n").over(order)).otherwise(F.lit(0)),
+            "q": total("__dq"),
+            "cash": total("__dcash"),
+            "__q0": total("__q0"),
+            "__cash0": total("__cash0"),
+            "trade_size": F.coalesce(F.when(traded, F.lag("__size").over(order)), F.lit(0.0)),
+            "spread_captured": F.coalesce(F.when(traded, F.lag("__captured").over(order)), F.lit(0.0)),
+            "fills_marked": F.when(traded, F.lag("__n").over(order)).otherwise(F.lit(0)),
         }
     )
-    # Flow rows past the episode's last step (a fill on the last step) simply drop out here.
     m = m.filter(F.col("__kind") == 1).withColumn("pnl", F.col("cash") + F.col("q") * F.col("mid"))
-    prev = F.lag("pnl", 1, 0.0).over(Window.partitionBy(RUN, EP).orderBy("step"))
-    return m.withColumn("delta_pnl", F.col("pnl") - prev).drop("__kind", "__dq", "__dcash", "__size", "__captured", "__n")
+    in_chunk = Window.partitionBy(RUN, EP, CHUNK).orderBy("step")
+    # The first step of a chunk follows the last one of the chunk before, whose PnL its own mid and the carried sums give.
+    before = (
+        F.when(F.col("step_in_episode") == 0, F.lit(0.0))
+        .when(F.lag("step").over(in_chunk).isNull(), F.col("__cash0") + F.col("__q0") * F.col("prev_mid"))
+        .otherwise(F.lag("pnl").over(in_chunk))
+    )
+    return m.withColumn("delta_pnl", F.col("pnl") - before).drop("__kind", *FLOWS)
 
 
 @dataclass(frozen=True)
@@ -262,11 +289,39 @@ def truncate_after_breach(marked: DataFrame, breaches: DataFrame) -> DataFrame:
     ).drop("breach_step")
 
 
-def pnl_drawdown(marked: DataFrame) -> DataFrame:
-    """Running peak, drawdown from it and the largest drawdown so far, per episode."""
-    cum = Window.partitionBy(RUN, EP).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    with_peak = marked.withColumn("peak", F.max("pnl").over(cum)).withColumn("drawdown", F.col("peak") - F.col("pnl"))
-    return with_peak.withColumn("max_drawdown", F.max("drawdown").over(cum))
+def drawdown_in_chunks(marked: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Running ``peak`` of the PnL and ``drawdown`` from it, each counted from the start of the row's chunk."""
+    so_far = Window.partitionBy(RUN, EP, CHUNK).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    peaked = in_chunks(marked, chunk).withColumn("peak", F.max("pnl").over(so_far))
+    return peaked.withColumn("drawdown", F.col("peak") - F.col("pnl"))
+
+
+def carry_drawdown(per_chunk: DataFrame) -> DataFrame:
+    """Add the highest PnL of the episode's earlier chunks (``peak_before``) and the largest drawdown up to each chunk's end.
+
+    ``per_chunk`` has one row per episode and chunk with its ``peak``, its lowest PnL ``low`` and its own ``max_drawdown``.
+    """
+    before = Window.partitionBy(RUN, EP).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_chunk.withColumn("peak_before", F.max("peak").over(before))
+    return carried.withColumn("max_drawdown", F.greatest("max_drawdown", F.col("peak_before") - F.col("low")))
+
+
+def pnl_drawdown(marked: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Running peak, drawdown from it and the largest drawdown so far, per episode.
+
+    The rows are stored once in the checkpoint folder, since both they and the summary of their chunks are needed.
+    """
+    checkpoint_root(marked.sparkSession)
+    rows = drawdown_in_chunks(marked, chunk).checkpoint(eager=True)
+    per_chunk = rows.groupBy(RUN, EP, CHUNK).agg(
+        F.max("peak").alias("peak"), F.min("pnl").alias("low"), F.max("drawdown").alias("max_drawdown")
+    )
+    before = Window.partitionBy(RUN, EP).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = carry_drawdown(per_chunk).select(RUN, EP, CHUNK, "peak_before", F.max("max_drawdown").over(before).alias("__largest"))
+    rows = rows.join(carried, on=[RUN, EP, CHUNK], how="left").withColumn("peak", F.greatest("peak", "peak_before"))
+    rows = rows.withColumn("drawdown", F.col("peak") - F.col("pnl"))
+    so_far = Window.partitionBy(RUN, EP, CHUNK).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("max_drawdown", F.greatest(F.max("drawdown").over(so_far), "__largest")).drop("peak_before", "__largest")
 
 
 def trace_fill_events(fills: DataFrame) -> DataFrame:

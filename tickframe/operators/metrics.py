@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.joins import join_small
 from tickframe.session import checkpoint_root
-from tickframe.functions.windows import DEFAULT_CHUNK, chunked_running_max
-from tickframe.operators.ledger import pnl_drawdown
+from tickframe.functions.windows import CHUNK, DEFAULT_CHUNK, chunked_running_max
+from tickframe.operators.ledger import carry_drawdown, drawdown_in_chunks
 
 RUN, EP = "run_id", "episode"
 SHARPE_EPS = 1e-12
@@ -36,17 +36,25 @@ def episode_orders(fill_log: DataFrame, steps: DataFrame) -> DataFrame:
 
 def episode_stats(rewarded: DataFrame, fills: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per episode: PnL, length, return, reward, fees, trades, capture, inventory, fill rate, drawdown."""
-    dd = pnl_drawdown(rewarded)
-    steps = dd.groupBy(RUN, EP).agg(
+    # Steps are summed up per chunk of an episode first, so that an episode without end is no single task.
+    per_chunk = drawdown_in_chunks(rewarded).groupBy(RUN, EP, CHUNK).agg(
         F.max("strategy").alias("strategy"),
         F.max("symbol").alias("symbol"),
         F.max("complete").alias("complete"),
         F.count(F.lit(1)).alias("length"),
         F.max_by("pnl", "step").alias("final_pnl"),
         F.sum("reward").alias("reward_sum"),
-        F.avg("q").alias("mean_inventory"),
+        F.sum("q").alias("__q"),
+        F.max("peak").alias("peak"),
+        F.min("pnl").alias("low"),
         F.max("drawdown").alias("max_drawdown"),
     )
+    steps = carry_drawdown(per_chunk).groupBy(RUN, EP).agg(
+        *[F.max(c).alias(c) for c in ("strategy", "symbol", "complete", "max_drawdown")],
+        *[F.sum(c).alias(c) for c in ("length", "reward_sum")],
+        F.max_by("final_pnl", CHUNK).alias("final_pnl"),
+        (F.sum("__q") / F.sum("length")).alias("mean_inventory"),
+    )
     fill_agg = fills.groupBy(RUN, EP).agg(
         F.count(F.lit(1)).alias("trades"),
         F.sum(F.col("size") * F.col("price") * F.lit(0.0001)).alias("fees"),

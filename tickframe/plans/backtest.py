@@ -26,7 +26,7 @@ class Backtest:
 def rebuild(trace: DataFrame, fill_log: DataFrame, fee_bps: float = 0.0, chunk: int = DEFAULT_CHUNK) -> Backtest:
     steps = episode_split(trace, chunk)
     fills = ledger.attach_fills(fill_log, steps)
-    return Backtest(steps, fills, ledger.mark_to_market(steps, fills, fee_bps))
+    return Backtest(steps, fills, ledger.mark_to_market(steps, fills, fee_bps, chunk))
 
 
 def episode_table(trace: DataFrame, fill_log: DataFrame, chunk: int = DEFAULT_CHUNK) -> tuple[Backtest, DataFrame]:

@@ -243,7 +243,7 @@ def risk_breaches_query(spark: SparkSession, root: str) -> DataFrame:
 
 def pnl_drawdown_query(spark: SparkSession, root: str) -> DataFrame:
     """Running PnL peak, drawdown and largest drawdown per episode."""
-    d = ledger.pnl_drawdown(_bt(spark, root).marked)
+    d = ledger.pnl_drawdown(_bt(spark, root).marked.select("run_id", "step", "episode", "pnl", "chunk"))
     return d.select("run_id", "step", "episode", "pnl", "peak", "drawdown", "max_drawdown")
 
 
