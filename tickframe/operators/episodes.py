@@ -16,19 +16,11 @@ from tickframe.functions.windows import CHUNK, DEFAULT_CHUNK, in_chunks
 RUN = "run_id"
 
 
-def _segments(trace: DataFrame, columns: list[str], chunk: int) -> DataFrame:
-    """Distinct steps per run and chunk, with their place in the stretch between two done flags of the chunk."""
+def _chunks(trace: DataFrame, columns: list[str], chunk: int) -> DataFrame:
+    """Distinct steps in chunks, each numbered from 1 within its run and chunk (``__row``)."""
     # Repeated rows are copies. The chunk is a function of the step, so deduplicating keeps the partitioning.
     steps = in_chunks(trace.select(*columns), chunk).repartition(RUN, CHUNK).dropDuplicates([RUN, CHUNK, "step"])
-    in_chunk = Window.partitionBy(RUN, CHUNK).orderBy("step")
-    steps = steps.withColumns(
-        {
-            "__dones": F.coalesce(F.sum(F.col("done").cast("int")).over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-            "__prev_mid": F.lag("mid").over(in_chunk),
-            "__next": F.lead("step").over(in_chunk),
-        }
-    )
-    return steps.withColumn("__at", F.row_number().over(Window.partitionBy(RUN, CHUNK, "__dones").orderBy("step")) - 1)
+    return steps.withColumn("__row", F.row_number().over(Window.partitionBy(RUN, CHUNK).orderBy("step")))
 
 
 def _open_episodes(trace: DataFrame, chunk: int) -> DataFrame:
@@ -37,29 +29,31 @@ def _open_episodes(trace: DataFrame, chunk: int) -> DataFrame:
     An episode that crosses the chunk's first or last step continues there: ``__open`` and ``__rest`` count its
     steps in earlier and later chunks, ``__closes`` tells whether a later chunk ends it, ``__end`` is its last step.
     """
-    per_chunk = _segments(trace, [RUN, "step", "mid", "done"], chunk).groupBy(RUN, CHUNK).agg(
+    done = lambda column: F.when(F.col("done"), F.col(column))
+    per_chunk = _chunks(trace, [RUN, "step", "mid", "done"], chunk).groupBy(RUN, CHUNK).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(F.col("done").cast("int")), F.lit(0)).alias("dones"),
-        F.count_if(F.col("__dones") == 0).alias("head"),
-        F.max(F.when(F.col("__dones") == 0, F.col("step"))).alias("head_end"),
-        F.max_by(F.when(F.col("done"), F.lit(0)).otherwise(F.col("__at") + 1), "step").alias("tail"),
+        F.count_if("done").alias("dones"),
+        F.min(done("__row")).alias("first_done"),
+        F.max(done("__row")).alias("last_done"),
+        F.min(done("step")).alias("head_end"),
         F.min("step").alias("first_step"),
         F.max("step").alias("last_step"),
         F.max_by("mid", "step").alias("last_mid"),
     )
     run = Window.partitionBy(RUN).orderBy(CHUNK)
-    before, after = run.rowsBetween(Window.unboundedPreceding, -1), run.rowsBetween(1, Window.unboundedFollowing)
-    closing = F.col("dones") > 0
-    placed = per_chunk.withColumn("seen", F.sum("rows").over(run.rowsBetween(Window.unboundedPreceding, 0)))
-    next_close = F.min(F.when(closing, F.col("seen") - F.col("rows") + F.col("head"))).over(after)
+    before = run.rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(RUN).orderBy(F.col(CHUNK).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("rows").over(before), F.lit(0))
+    placed = per_chunk.withColumns({"start": start, "end": start + F.col("rows")})
+    next_close = F.min(F.col("start") + F.col("first_done")).over(after)
     return placed.select(
         RUN,
         CHUNK,
         F.coalesce(F.sum("dones").over(before), F.lit(0)).alias("__episodes"),
-        (F.col("seen") - F.col("rows") - F.coalesce(F.max(F.when(closing, F.col("seen") - F.col("tail"))).over(before), F.lit(0))).alias("__open"),
-        (F.coalesce(next_close, F.max("seen").over(after), F.col("seen")) - F.col("seen")).alias("__rest"),
+        (F.col("start") - F.coalesce(F.max(F.col("start") + F.col("last_done")).over(before), F.lit(0))).alias("__open"),
+        (F.coalesce(next_close, F.max("end").over(after), F.col("end")) - F.col("end")).alias("__rest"),
         next_close.isNotNull().alias("__closes"),
-        F.coalesce(F.min(F.when(closing, F.col("head_end"))).over(after), F.max("last_step").over(after), F.col("last_step")).alias("__end"),
+        F.coalesce(F.min("head_end").over(after), F.max("last_step").over(after), F.col("last_step")).alias("__end"),
         F.lag("last_mid").over(run).alias("__mid_before"),
         F.lead("first_step").over(run).alias("__step_after"),
     )
@@ -73,10 +67,19 @@ def episode_split(trace: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     re-logging (same run and step) appear once. No task holds more than ``chunk`` steps of a run, so an episode
     that never ends is spread like any other.
     """
-    steps = _segments(trace, trace.columns, chunk)
+    in_chunk = Window.partitionBy(RUN, CHUNK).orderBy("step")
+    steps = _chunks(trace, trace.columns, chunk).withColumns(
+        {
+            "__dones": F.count_if("done").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)),
+            "__prev_mid": F.lag("mid").over(in_chunk),
+            "__next": F.lead("step").over(in_chunk),
+        }
+    )
+    # The steps between two done flags of the chunk.
     segment = Window.partitionBy(RUN, CHUNK, "__dones")
     steps = steps.withColumns(
         {
+            "__at": F.col("__row") - F.min("__row").over(segment),
             "__steps": F.count(F.lit(1)).over(segment),
             "__done": F.max("done").over(segment),
             "__last": F.max("step").over(segment),
@@ -86,7 +89,6 @@ def episode_split(trace: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     earlier = F.when(first, F.col("__open")).otherwise(F.lit(0))
     later = F.when(last, F.col("__rest")).otherwise(F.lit(0))
     end = F.when(last, F.col("__end")).otherwise(F.col("__last"))
-    starts_chunk = first & (F.col("__at") == 0)
     return steps.select(
         *trace.columns,
         (F.col("__episodes") + F.col("__dones")).cast("bigint").alias("episode"),
@@ -94,7 +96,7 @@ def episode_split(trace: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
         (F.col("__steps") + earlier + later).cast("bigint").alias("episode_steps"),
         F.when(last & F.col("__closes"), F.lit(True)).otherwise(F.col("__done")).alias("complete"),
         end.alias("last_step"),
-        F.when(F.col("__at") + earlier > 0, F.when(starts_chunk, F.col("__mid_before")).otherwise(F.col("__prev_mid"))).alias("prev_mid"),
+        F.when(F.col("__at") + earlier > 0, F.when(F.col("__row") == 1, F.col("__mid_before")).otherwise(F.col("__prev_mid"))).alias("prev_mid"),
         F.when(F.col("step") < end, F.coalesce("__next", "__step_after")).alias("next_step"),
     )
 

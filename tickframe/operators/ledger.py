@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.numeric import flag
 from tickframe.functions.windows import CHUNK, DEFAULT_CHUNK, chunk_of, in_chunks
-from tickframe.session import checkpoint_root
+from tickframe.sources.stores import computed_once
 
 RUN, EP = "run_id", "episode"
 
@@ -311,8 +311,7 @@ def pnl_drawdown(marked: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
 
     The rows are stored once in the checkpoint folder, since both they and the summary of their chunks are needed.
     """
-    checkpoint_root(marked.sparkSession)
-    rows = drawdown_in_chunks(marked, chunk).checkpoint(eager=True)
+    rows = computed_once(drawdown_in_chunks(marked, chunk), "drawdowns")
     per_chunk = rows.groupBy(RUN, EP, CHUNK).agg(
         F.max("peak").alias("peak"), F.min("pnl").alias("low"), F.max("drawdown").alias("max_drawdown")
     )

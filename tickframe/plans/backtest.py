@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.windows import DEFAULT_CHUNK
 from tickframe.operators import ledger, metrics, quotes
 from tickframe.operators.episodes import episode_split
+from tickframe.sources.stores import computed_once
 
 
 @dataclass
@@ -23,9 +24,18 @@ class Backtest:
     marked: DataFrame
 
 
-def rebuild(trace: DataFrame, fill_log: DataFrame, fee_bps: float = 0.0, chunk: int = DEFAULT_CHUNK) -> Backtest:
-    steps = episode_split(trace, chunk)
-    fills = ledger.attach_fills(fill_log, steps)
+def rebuild(
+    trace: DataFrame, fill_log: DataFrame, fee_bps: float = 0.0, chunk: int = DEFAULT_CHUNK, store: bool = True
+) -> Backtest:
+    """Episodes, counted fills and the ledger of a log.
+
+    The split steps and the placed fills are each used several times, here and by most callers. With ``store`` they
+    are written once to the checkpoint folder instead of being shuffled again for each use; a job that runs for
+    ever, such as a stream, turns it off so that no files pile up.
+    """
+    keep = computed_once if store else lambda df, name: df
+    steps = keep(episode_split(trace, chunk), "episode_steps")
+    fills = keep(ledger.attach_fills(fill_log, steps), "placed_fills")
     return Backtest(steps, fills, ledger.mark_to_market(steps, fills, fee_bps, chunk))
 
 

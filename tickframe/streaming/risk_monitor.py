@@ -32,7 +32,7 @@ RAW_KEYS = ["run_id", "batch"]
 
 def episode_state(trace: DataFrame, fill_log: DataFrame, max_inventory: float = 100.0) -> DataFrame:
     """Batch definition: last-step position and first standard-preset breach per episode (fee 0)."""
-    m = rebuild(trace, fill_log, 0.0).marked
+    m = rebuild(trace, fill_log, 0.0, store=False).marked
     last = m.groupBy("run_id", "episode").agg(
         F.max_by(F.struct("step", "q", "cash", "pnl"), "step").alias("__l")
     )
