@@ -33,6 +33,8 @@ RECORDS_PER_FILE = 20_000
 BROADCAST_ROWS = 500_000
 _START = re.compile(rb"WARC/1\.[01]\r\n")
 _GZIP = b"\x1f\x8b\x08"
+# Compressed members are unpacked from pieces of this many bytes.
+PIECE = 1 << 16
 
 
 def payload_digest(payload: bytes) -> str:
@@ -127,6 +129,19 @@ def _plain_records(data: bytes) -> Iterator[tuple[str, int, int, dict[str, str],
         yield "gap", bad, len(data), {}, b""
 
 
+def _member_at(data: bytes, at: int) -> tuple[bytes, int] | None:
+    """Content and end of the gzip member that starts at ``at``; None if it is damaged or cut off."""
+    member, parts, end = zlib.decompressobj(31), [], at
+    try:
+        while not member.eof and end < len(data):
+            piece = data[end : end + PIECE]
+            parts.append(member.decompress(piece))
+            end += len(piece)
+    except zlib.error:
+        return None
+    return (b"".join(parts), end - len(member.unused_data)) if member.eof else None
+
+
 def read_records(data: bytes) -> Iterator[tuple[str, int, int, dict[str, str], bytes]]:
     """``record`` and ``gap`` entries of an archive in order: kind, first byte, end, headers, payload.
 
@@ -137,15 +152,9 @@ def read_records(data: bytes) -> Iterator[tuple[str, int, int, dict[str, str], b
         return
     at = bad = 0
     while at < len(data):
-        member = zlib.decompressobj(31)
-        try:
-            plain = member.decompress(data[at:])
-            whole = member.eof
-        except zlib.error:
-            whole = False
-        inner = list(_plain_records(plain)) if whole else []
+        plain, end = _member_at(data, at) or (b"", at)
+        inner = list(_plain_records(plain))
         if any(kind == "record" for kind, *_ in inner):
-            end = len(data) - len(member.unused_data)
             if bad < at:
                 yield "gap", bad, at, {}, b""
             for kind, _, _, fields, payload in inner:
