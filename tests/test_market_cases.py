@@ -169,3 +169,12 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
             assert rows(n) == utc[n], n
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_top_levels_are_typed_once(spark):
+    # Made-up snapshots, the second without sizes.
+    landed = spark.createDataFrame([("x", "A", 1, 2, "[[2.5, 1]]", "[[2.0, 3]]"), ("x", "A", 2, 3, "[[2.5]]", "[]")], schemas.BOOK_SNAPSHOTS.names)
+    sized = book.sized_book(landed)
+    assert [tuple(r) for r in sized.select("best_bid", "bid_size", "best_ask", "ask_size").collect()] == [(2.0, 3.0, 2.5, 1.0)]
+    filters = [line for line in plan_text(sized, "simple").splitlines() if "Filter" in line]
+    assert filters and not any("try_cast" in line for line in filters)
