@@ -6,7 +6,9 @@ import os
 import pytest
 
 from tickframe.plans.archive import archive_replay_job, import_archive_job
-from tickframe.sources.archive import gzip_damage
+from tickframe.schemas import TRADE_PRINTS
+from tickframe.sources.archive import gzip_damage, read_archive, unreadable_files
+from tickframe.sources.trades import ingest_trades_job
 
 TRADES = "exchange,symbol,timestamp,local_timestamp,id,side,price,amount\n"
 BOOKS = "exchange,symbol,timestamp,local_timestamp,asks,bids\n"
@@ -61,3 +63,29 @@ def test_replay_bars_come_from_the_chosen_files_only(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "all", "unreadable", "trades")).count() == 0
     damaged = run("damaged", exchange="E").collect()
     assert [(r.status, r.bars) for r in damaged] == [("empty", 0)]
+
+
+def _jobs(spark, name, action):
+    """How many Spark jobs ``action`` starts."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+
+def test_many_files_of_a_folder_are_listed_at_once(spark, scratch):
+    for i in range(40):
+        put(scratch, "trades", f"day{i}", TRADES + f"e,0700,{i * 86400000000},1,x,buy,1,1\n")
+    assert _jobs(spark, "list lines", lambda: read_archive(spark, scratch, "trades")) == 0
+    assert _jobs(spark, "list files", lambda: unreadable_files(spark, scratch, "trades")) == 0
+    assert read_archive(spark, scratch, "trades").count() == 40
+
+
+def test_prints_that_lie_together_are_stored_without_a_shuffle(spark, scratch):
+    rows = [("x", "A", day * 86_400_000_000 + i, 0, str(i), "buy", float(i % 5), 1.0) for day in range(3) for i in range(50)]
+    prints = spark.createDataFrame(rows, TRADE_PRINTS)
+    store = lambda: ingest_trades_job(spark, prints, f"{scratch}/clean", f"{scratch}/bad", spread=False)
+    assert _jobs(spark, "store", store) == 2  # one for each store, no stage before it
+    assert spark.read.parquet(f"{scratch}/clean").count() == 120 and spark.read.parquet(f"{scratch}/bad").count() == 30

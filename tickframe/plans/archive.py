@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,9 @@ def import_archive_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     fit the schema (``bad_lines``), trades and snapshots that cannot be used, the files that do not unpack
     (``unreadable``, left out whole) and the trade days without a book (``unpaired``).
     """
-    landed = {}
-    for data_type, schema in DATA_TYPES.items():
+
+    def land(data_type: str) -> tuple[DataFrame, DataFrame]:
+        """The landed lines of one data type and the stored rows made of them."""
         damaged_path, lines_path = os.path.join(out, "unreadable", data_type), os.path.join(out, "lines", data_type)
         unreadable_files(spark, root, data_type).write.mode("overwrite").parquet(damaged_path)
         damaged = spark.read.parquet(damaged_path).select(FILE)
@@ -37,11 +39,15 @@ def import_archive_job(spark: SparkSession, root: str, out: str) -> DataFrame:
         lines = spark.read.parquet(lines_path)
         bad = lines.filter(F.col(LINE).isNotNull()).select(FILE, LINE, F.lit("does not fit the schema").alias("reason"))
         bad.write.mode("overwrite").parquet(os.path.join(out, "bad_lines", data_type))
-        landed[data_type] = lines.filter(F.col(LINE).isNull()).select(schema.names)
+        landed = lines.filter(F.col(LINE).isNull()).select(DATA_TYPES[data_type].names)
+        # Each file holds one day, so the lines of a day already lie together.
+        if data_type == "trades":
+            return landed, ingest_trades_job(spark, landed, os.path.join(out, "trades"), os.path.join(out, "quarantine", "trades"), spread=False)
+        return landed, ingest_book_job(landed, os.path.join(out, "books"), os.path.join(out, "quarantine", "books"), spread=False)
 
-    prints, snapshots = landed["trades"], landed["book_snapshot_25"]
-    trades = ingest_trades_job(spark, prints, os.path.join(out, "trades"), os.path.join(out, "quarantine", "trades"))
-    books = ingest_book_job(snapshots, os.path.join(out, "books"), os.path.join(out, "quarantine", "books"))
+    # Side by side, so that the last tasks of one step do not leave the cluster idle.
+    with ThreadPoolExecutor(len(DATA_TYPES)) as pool:
+        (prints, trades), (snapshots, books) = pool.map(land, ("trades", "book_snapshot_25"))
     unpaired = trade_book_day_pairing(prints, snapshots).filter(~F.col("has_book"))
     unpaired.write.mode("overwrite").parquet(os.path.join(out, "unpaired"))
 

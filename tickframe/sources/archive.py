@@ -23,6 +23,7 @@ from tickframe.schemas import BOOK_SNAPSHOTS, TRADE_PRINTS
 
 DATA_TYPES = {"trades": TRADE_PRINTS, "book_snapshot_25": BOOK_SNAPSHOTS}
 FILE, LINE = "source_file", "bad_line"
+_NAMES = "*.csv.gz"
 # Bytes unpacked at a time while a file is tested.
 _PIECE = 1 << 20
 
@@ -83,7 +84,8 @@ def gzip_damage(content: bytes) -> str | None:
 
 
 def _paths(root: str, data_type: str, files: Sequence[ArchiveFile] | None) -> list[str]:
-    return [os.path.join(root, "*", "*", data_type, "*.csv.gz")] if files is None else [f.path for f in files]
+    """Folders of the whole archive, or ``files``. Spark lists path by path, so naming every file takes a task for each."""
+    return [os.path.join(root, "*", "*", data_type)] if files is None else [f.path for f in files]
 
 
 def unreadable_files(spark: SparkSession, root: str, data_type: str, files: Sequence[ArchiveFile] | None = None) -> DataFrame:
@@ -98,7 +100,7 @@ def unreadable_files(spark: SparkSession, root: str, data_type: str, files: Sequ
 
     if files is not None and not files:
         return spark.createDataFrame([], f"{FILE} string, reason string")
-    read = spark.read.format("binaryFile").load(_paths(root, data_type, files))
+    read = spark.read.format("binaryFile").option("pathGlobFilter", _NAMES).load(_paths(root, data_type, files))
     return read.select(F.col("_metadata.file_path").alias(FILE), damage("content").alias("reason")).filter("reason IS NOT NULL")
 
 
@@ -111,6 +113,7 @@ def read_archive(spark: SparkSession, root: str, data_type: str, files: Sequence
     if files is not None and not files:
         return spark.createDataFrame([], T.StructType([*schema, T.StructField(FILE, T.StringType())]))
     lines = spark.read.schema(schema).options(
-        header=True, enforceSchema=False, multiLine=True, quote='"', escape='"', nanValue="nan", ignoreCorruptFiles=True, columnNameOfCorruptRecord=LINE
+        header=True, enforceSchema=False, multiLine=True, quote='"', escape='"', nanValue="nan", ignoreCorruptFiles=True, columnNameOfCorruptRecord=LINE,
+        pathGlobFilter=_NAMES,
     )
     return lines.csv(_paths(root, data_type, files)).withColumn(FILE, F.col("_metadata.file_path"))
