@@ -2,7 +2,9 @@
 
 import gzip
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tickframe.plans.archive import archive_replay_job, import_archive_job
@@ -44,6 +46,26 @@ def test_damage_is_reported_and_the_rest_loaded(spark, scratch):
     assert (count("unreadable/trades"), count("unreadable/book_snapshot_25"), count("bad_lines/trades"), count("unpaired")) == (1, 0, 1, 1)
 
 
+def test_every_line_is_stored_once_under_its_outcome(spark, scratch):
+    # Made up for the test: valid trades, one without a price, one line and one order book that do not parse.
+    lines = "".join(f"e,0700,{i},{i},x,buy,1,1\n" for i in range(1, 101)) + "e,0700,101,101,x,buy,,1\n"
+    put(scratch, "trades", "day1", TRADES + lines + "e,0700,oops,1,x,buy,1,1\n")
+    put(scratch, "book_snapshot_25", "day1", BOOKS + 'e,0700,1,1,"[[2, 3]]",oops\n')
+    out = os.path.join(scratch, "out")
+    assert import_archive_job(spark, scratch, out).count() == 101
+    rows = lambda folder: sum(pq.ParquetFile(file).metadata.num_rows for file in Path(out, folder).rglob("*.parquet"))
+    assert [rows(f"trades/outcome={o}") for o in ("stored", "rejected", "bad_line")] == [100, 1, 1]
+    assert rows("books/outcome=stored") == 1 and rows(".") == 105  # with the list of bad lines and the rejected order book
+    (book,) = spark.read.parquet(f"{out}/books/outcome=rejected").select("bids", "asks", "reason").collect()
+    assert tuple(book) == ("oops", "[[2, 3]]", "bids_unparseable")
+
+    # The repaired file replaces what was stored of its day, bad lines included.
+    put(scratch, "trades", "day1", TRADES + "e,0700,5,5,y,buy,1,1\n")
+    again = import_archive_job(spark, scratch, out)
+    assert [r.id for r in again.where("data_type = 'trades'").collect()] == ["y"]
+    assert spark.read.parquet(f"{out}/bad_lines/trades").count() == 0
+
+
 def test_replay_bars_come_from_the_chosen_files_only(spark, scratch):
     # Made up for the test. Only the second to fourth of June are asked for; every other file is damaged.
     day = 1_748_736_000_000_000  # 2025-06-01
