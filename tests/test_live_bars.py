@@ -1,6 +1,7 @@
 """Live replay bars equal the batch bars however the feeds are cut, ordered and repeated."""
 
 import random
+from pathlib import Path
 
 from compare import close, normalized
 from helpers import DAY0_US
@@ -63,3 +64,17 @@ def test_a_late_row_rewrites_only_what_depends_on_it(spark, scratch):
     stored = {r.batch: r["count"] for r in spark.read.parquet(f"{scratch}/bars").groupBy("batch").count().collect()}
     # The late book is in force for 9 seconds; 20 more bars look back on it. The late trade changes its own bar.
     assert stored == {0: 600, 1: 29, 2: 1}
+
+
+def test_a_batch_reads_only_the_days_it_touches(spark, scratch):
+    handler = ReplayBars(scratch, "1s")
+    for number, day in enumerate((0, 1)):
+        at = DAY0_US + day * 86_400_000_000
+        trades = spark.createDataFrame([("x", "A", at, 0, "i", "buy", 2.0, 1.0)], schemas.TRADE_PRINTS).selectExpr("*", "'trade' AS feed")
+        books = spark.createDataFrame([("x", "A", at, 0, "[[2.1, 1]]", "[[1.9, 1]]")], schemas.BOOK_SNAPSHOTS).selectExpr("*", "'book' AS feed")
+        handler(trades.unionByName(books, allowMissingColumns=True), number)
+        # Deliberately corrupted for the test: whoever opens the first day's summaries again fails.
+        for file in Path(scratch, "summaries").rglob("batch=0/*.parquet"):
+            file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+            file.write_bytes(b"no parquet file")
+    assert [r.trades for r in read_live_bars(spark, scratch).collect()] == [1, 1]

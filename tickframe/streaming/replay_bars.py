@@ -16,9 +16,10 @@ The current bar of a label is the one from the latest batch that stored it.
 
 from __future__ import annotations
 
+import functools
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,31 +27,34 @@ from tickframe.functions.time import bucket_end_label, bucket_start, interval_mi
 from tickframe.operators.bars import BOOK_TOP
 from tickframe.operators.daygrid import fill_day_grid
 from tickframe.plans.replay import REPLAY_COLUMNS, bars_of_grid
-from tickframe.schemas import BOOK_SNAPSHOTS, TRADE_PRINTS
-from tickframe.sources.book import sized_book
+from tickframe.sources.book import parse_book
 from tickframe.sources.stores import DAY_KEYS
-from tickframe.sources.trades import valid_trades
+from tickframe.sources.trades import is_valid_trade
 
 # A bar's volatility looks back on 20 returns, that is on the mid prices of the 20 bars before it.
 LOOK_BACK = 20
+TRADE = "trade"
 SNAPSHOT_ORDER = ["ts_us", "arrival_us", "bids_text", "asks_text"]
 
 
-def label_summaries(prints: DataFrame, snapshots: DataFrame, width: int) -> DataFrame:
-    """What bars need to know of raw rows: one row per day, label and feed.
+def label_summaries(rows: DataFrame, width: int) -> DataFrame:
+    """What bars need to know of raw rows of both feeds, told apart by ``feed``: one row per day and label.
 
-    ``seen`` is the latest snapshot first visible at the label (ties as in the batch bars), ``lo`` and ``hi``
-    are the first and last bucket that the rows fall in.
+    ``amount`` and ``value`` sum up the label's valid trades. ``seen`` is the latest snapshot first visible at the
+    label (ties as in the batch bars), ``lo`` and ``hi`` are the first and last bucket that the rows fall in.
     """
-    day, label = micros_date(F.col("timestamp")).alias("date"), bucket_start(F.col("timestamp"), width).alias("label_us")
-    traded = valid_trades(prints).groupBy("exchange", "symbol", day, label).agg(
-        F.sum("amount").alias("amount"), F.sum(F.col("price") * F.col("amount")).alias("value")
-    )
+    trade = F.col("feed") == TRADE
+    # Both feeds go through together, so that a batch is read once.
+    usable = rows.where(~trade | is_valid_trade())
+    parsed = parse_book(usable, ["feed", "price", "amount"])
+    sized = functools.reduce(Column.__and__, (F.col(c).isNotNull() for c in BOOK_TOP))
+    parsed = parsed.where(trade | sized)
     bucket = bucket_start(F.col("ts_us"), width)
-    visible = sized_book(snapshots).groupBy(
-        "exchange", "symbol", micros_date(F.col("ts_us")).alias("date"), bucket_end_label(F.col("ts_us"), width).alias("label_us")
-    ).agg(F.max(F.struct(*SNAPSHOT_ORDER, *BOOK_TOP)).alias("seen"), F.min(bucket).alias("lo"), F.max(bucket).alias("hi"))
-    return traded.withColumns({"lo": F.col("label_us"), "hi": F.col("label_us")}).unionByName(visible, allowMissingColumns=True)
+    label = F.when(trade, bucket).otherwise(bucket_end_label(F.col("ts_us"), width))
+    return parsed.groupBy("exchange", "symbol", micros_date(F.col("ts_us")).alias("date"), label.alias("label_us")).agg(
+        F.sum(F.when(trade, F.col("amount"))).alias("amount"), F.sum(F.when(trade, F.col("price") * F.col("amount"))).alias("value"),
+        F.max(F.when(~trade, F.struct(*SNAPSHOT_ORDER, *BOOK_TOP))).alias("seen"), F.min(bucket).alias("lo"), F.max(bucket).alias("hi"),
+    )
 
 
 def corrected_bars(summaries: DataFrame, batch_id: int, width: int) -> DataFrame:
@@ -63,6 +67,8 @@ def corrected_bars(summaries: DataFrame, batch_id: int, width: int) -> DataFrame
         F.max(F.when(~new, F.col("hi"))).alias("old_hi"),
         F.max(~new & F.col("amount").isNotNull()).alias("old_trade"), F.max(~new & F.col("seen").isNotNull()).alias("old_book"),
     )
+    # The texts only decided between snapshots of the same moment; the windows need not carry them.
+    merged = merged.withColumn("seen", F.when(F.col("seen").isNotNull(), F.struct(*[F.col(f"seen.{c}").alias(c) for c in BOOK_TOP])))
     day = Window.partitionBy(*DAY_KEYS)
     has = lambda column: F.max(F.col(column).isNotNull()).over(day)
     # A day without trades or without books has no bars yet, so all of them are new.
@@ -85,8 +91,11 @@ def corrected_bars(summaries: DataFrame, batch_id: int, width: int) -> DataFrame
     dense = fill_day_grid(sparse, DAY_KEYS, width, ["amount", "value", "touched"])
     carried = dense.withColumns({c: F.col(f"__top.{c}") for c in ("new_book", "since", "old_end")})
     bars = bars_of_grid(carried, ["touched", "new_book", "since", "old_end"])
-    recent = Window.partitionBy(*DAY_KEYS).orderBy("label_us").rowsBetween(-LOOK_BACK, 0)
-    changed = F.coalesce("touched", F.lit(False)) | F.max("new_book").over(recent) | (F.col("label_us") > F.col("old_end"))
+    so_far = Window.partitionBy(*DAY_KEYS).orderBy("label_us").rowsBetween(Window.unboundedPreceding, 0)
+    # Every label has a bar, so the distance in time tells how many bars ago a new book was last in force.
+    last_new = F.last(F.when(F.col("new_book"), F.col("label_us")), ignorenulls=True).over(so_far)
+    looks_back = F.coalesce(F.col("label_us") - last_new <= LOOK_BACK * width, F.lit(False))
+    changed = F.coalesce("touched", F.lit(False)) | looks_back | (F.col("label_us") > F.col("old_end"))
     bars = bars.withColumn("changed", F.col("since").isNull() | (F.col("label_us") >= F.col("since")) & changed)
     return bars.where("changed").select(*REPLAY_COLUMNS)
 
@@ -106,19 +115,21 @@ class ReplayBars:
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
-        of = lambda feed, schema: rows.where(F.col("feed") == feed).select(*schema.fieldNames())
-        summaries = label_summaries(of("trade", TRADE_PRINTS), of("book", BOOK_SNAPSHOTS), self.width)
+        summaries = label_summaries(rows, self.width)
         self._store(summaries, self.summaries, batch_id)
         schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in summaries.schema)}, batch bigint"
         stored = spark.read.schema(schema).parquet(self.summaries).where(F.col("batch") <= batch_id)
-        touched = stored.where(F.col("batch") == batch_id).select(*DAY_KEYS).distinct()
-        self._store(corrected_bars(stored.join(touched, DAY_KEYS, "left_semi"), batch_id, self.width), self.bars, batch_id)
+        new = stored.where(F.col("batch") == batch_id)
+        # Dates are folders: those that the batch did not touch are not opened, however long the history.
+        dates = [r.date for r in new.select("date").distinct().collect()]
+        of_days = stored.where(F.col("date").isin(dates)).join(new.select(*DAY_KEYS).distinct(), DAY_KEYS, "left_semi")
+        self._store(corrected_bars(of_days, batch_id, self.width), self.bars, batch_id)
 
 
 def start_replay_bars(prints: DataFrame, snapshots: DataFrame, root: str, every: int | str = "100ms", available_now: bool = True) -> StreamingQuery:
     """Keep the bars below ``root`` up to date from two streams; a restart goes on where the last run stopped."""
     tagged = lambda stream, feed: stream.withColumn("feed", F.lit(feed))
-    both = tagged(prints, "trade").unionByName(tagged(snapshots, "book"), allowMissingColumns=True)
+    both = tagged(prints, TRADE).unionByName(tagged(snapshots, "book"), allowMissingColumns=True)
     writer = both.writeStream.foreachBatch(ReplayBars(root, every)).option("checkpointLocation", os.path.join(root, "_checkpoint"))
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
@@ -126,6 +137,10 @@ def start_replay_bars(prints: DataFrame, snapshots: DataFrame, root: str, every:
 def read_live_bars(spark: SparkSession, root: str) -> DataFrame:
     """The current bars: of each label, the version that the latest batch stored."""
     stored = spark.read.parquet(os.path.join(root, "bars"))
+    # A batch stores a label at most once, so dates with bars of one batch only have nothing to choose from.
+    batches = stored.select("date", "batch").distinct().groupBy("date").count()
+    several = F.col("date").isin([r.date for r in batches.where("count > 1").collect()])
     rest = [c for c in REPLAY_COLUMNS if c not in (*DAY_KEYS, "ts")]
-    latest = stored.groupBy(*DAY_KEYS, "ts").agg(F.max_by(F.struct(*rest), "batch").alias("bar"))
-    return latest.select(*[F.col(c if c in latest.columns else f"bar.{c}").alias(c) for c in REPLAY_COLUMNS])
+    latest = stored.where(several).groupBy(*DAY_KEYS, "ts").agg(F.max_by(F.struct(*rest), "batch").alias("bar"))
+    latest = latest.select(*[F.col(c if c in latest.columns else f"bar.{c}").alias(c) for c in REPLAY_COLUMNS])
+    return stored.where(~several).select(*REPLAY_COLUMNS).unionByName(latest)
